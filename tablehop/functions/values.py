@@ -169,9 +169,10 @@ def by_type(type_col: Column, type_texts: Iterable[str], build) -> Column:
     """Dispatch on a per-row type text: ``build(type_text)`` for each type a catalog uses.
 
     Lets one pass over lines of many tables apply each column's own rule; the list of
-    distinct types in a catalog is short, so the CASE stays small.
+    distinct types in a catalog is short, so the CASE stays small. ``type_col`` must
+    hold normalized type text (see ``hive_types.normalized_type_col``).
     """
-    norm = F.lower(F.regexp_replace(type_col, r"\s+", ""))
+    norm = type_col
     expr = None
     for t in sorted({normalize_type(x) for x in type_texts}):
         branch = build(t)
