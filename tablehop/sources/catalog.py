@@ -214,10 +214,15 @@ def column_ddl(c: ColumnDef) -> str:
     return text
 
 
+def hive_type_text(type_text: str) -> str:
+    """Catalog type text back in Hive's spelling (``timestamp_ntz`` is Hive's ``timestamp``)."""
+    return re.sub(r"timestamp_ntz", "timestamp", normalize_type(type_text))
+
+
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """The table's columns as the catalog describes them (position, type text, comment, key flag)."""
     d = table_definition(spark, name)
-    rows = [(i + 1, c.name, normalize_type(c.type_text), c.comment, c.is_partition) for i, c in enumerate(d.columns)]
+    rows = [(i + 1, c.name, hive_type_text(c.type_text), c.comment, c.is_partition) for i, c in enumerate(d.columns)]
     return spark.createDataFrame(
         rows, "position int, col_name string, data_type string, col_comment string, is_partition boolean"
     )
