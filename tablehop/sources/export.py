@@ -145,15 +145,24 @@ class WarehouseExport:
             F.coalesce(F.size("data_names"), F.lit(0)).alias("n_columns"),
             F.coalesce(F.size("key_names"), F.lit(0)).alias("n_keys"),
         )
-        return broadcast_if_small(out)
+        # one row per table, used by every join below: computed once and kept
+        return broadcast_if_small(out.cache())
+
+    @cached_property
+    def _delimiters(self) -> list[str]:
+        return [r[0] for r in self.tables.where("delimiter IS NOT NULL").select("delimiter").distinct().collect()]
+
+    @cached_property
+    def _column_types(self) -> list[str]:
+        return [r[0] for r in self.columns.select(normalized_type_col(F.col("data_type"))).distinct().collect()]
 
     def delimiters(self) -> list[str]:
         """Every effective field delimiter in the catalog (a short list, read once)."""
-        return [r[0] for r in self.tables.where("delimiter IS NOT NULL").select("delimiter").distinct().collect()]
+        return list(self._delimiters)
 
     def column_types(self) -> list[str]:
         """Every distinct declared type text, for per-type dispatch."""
-        return [r[0] for r in self.columns.select(normalized_type_col(F.col("data_type"))).distinct().collect()]
+        return list(self._column_types)
 
     def table_id(self, qualified: str) -> int:
         db, name = qualified.split(".", 1)
