@@ -5,7 +5,7 @@ Two forms of the same rules (see ``tablehop.functions.values``):
 * ``apply_table_schema`` types the lines of one table whose schema is known when the
   plan is built: one projection of per-column expressions, compiled by whole-stage
   code generation.
-* ``typed_texts`` / ``malformed_flags`` / ``rejected_values`` work on lines of many
+* ``typed_texts`` / ``key_texts`` / ``malformed_flags`` work on lines of many
   tables at once: each line carries its table's column types as an array (joined
   from the small catalog), and the rules dispatch on the type text per value. That
   keeps catalog-wide profiles to one pass over the lines, with no per-table scans.
@@ -27,10 +27,6 @@ class NestedColumnError(ValueError):
     """The file job cannot type collection columns from delimited text."""
 
 
-class MalformedValueError(ValueError):
-    """Raised by Spark (as the cause of the job failure) when strict typing meets a bad value."""
-
-
 MALFORMED_PREFIX = "malformed value for column "
 TOO_MANY_FIELDS = "too many fields"
 

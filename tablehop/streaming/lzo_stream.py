@@ -15,6 +15,7 @@ makes every file count exactly once, including after a restart from the checkpoi
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablehop.functions.hive_types import ColumnDef
 from tablehop.operators.typing import quarantine_lines
+from tablehop.session import checkpoint_root
 from tablehop.sources.lzo import LZOP_CODEC, glob_escape
 
 
@@ -67,11 +69,19 @@ def stream_lzo_to_parquet(
     delimiter: str,
     target_path: str,
     quarantine_path: str,
-    checkpoint_path: str,
+    checkpoint_path: str | None = None,
     *,
     max_files_per_trigger: int | None = None,
 ) -> LzoStream:
-    """Start both streaming queries; restart with the same ``checkpoint_path`` to resume."""
+    """Start both streaming queries; restart with the same ``checkpoint_path`` to resume.
+
+    Without ``checkpoint_path`` the checkpoint lives in the session's shared
+    ``spark.checkpoint.dir``, in a folder named after the target, so that a restart of
+    the same copy finds it again.
+    """
+    if checkpoint_path is None:
+        digest = hashlib.sha1(target_path.encode("utf-8")).hexdigest()[:16]
+        checkpoint_path = os.path.join(checkpoint_root(spark), "lzo-stream", digest)
     keys = [c.name for c in columns if c.is_partition]
     lines = read_lzo_stream(spark, location, keys, max_files_per_trigger)
     accepted, rejected = quarantine_lines(lines, columns, delimiter, keep=["path"])
