@@ -38,6 +38,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input stored as one Parquet row group is read by a single task; such an
+    input is redistributed round-robin over the default parallelism. An input that
+    already has that many splits (any large table) is returned unchanged, so big
+    inputs are never reshuffled.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data.
 

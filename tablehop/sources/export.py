@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablehop.functions.hive_types import nested_type_col, normalized_type_col
 from tablehop.functions.text import DEFAULT_FIELD_DELIM
-from tablehop.session import broadcast_if_small
+from tablehop.session import broadcast_if_small, spread
 
 # Directory value Hive writes for a NULL partition key.
 DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -106,7 +106,8 @@ class WarehouseExport:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.read("text_lines")
+        """Raw lines; spread over the cores when the stored table has few splits."""
+        return spread(self.read("text_lines"))
 
     @cached_property
     def requests(self) -> DataFrame:
