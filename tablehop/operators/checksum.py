@@ -7,7 +7,7 @@ matter while duplicates count every time:
     The legacy check: the row's non-null values as text, joined by ``,``, hashed
     with ``tablehop.functions.murmur.murmur31``. It cannot tell ``(NULL, 'a')`` from
     ``('a', NULL)`` nor ``('a,b', 'c')`` from ``('a', 'b,c')``. Kept for
-    compatibility with the original migration job's numbers.
+    compatibility with checksums recorded by earlier migrations.
 ``xxh64``
     The default: Spark's 64-bit ``xxhash64`` over, for each column, a null flag and
     the value's canonical text. It sees null positions and field boundaries; maps

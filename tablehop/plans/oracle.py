@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for reports whose result plain SQL can state.
+"""Check SQL (DuckDB dialect) for reports whose result plain SQL can state.
 
 Each statement reads the catalog export tables as views of the same names and
 returns the same columns as the report of that name; tests compare the two. The

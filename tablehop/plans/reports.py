@@ -90,7 +90,7 @@ def split_fields(spark: SparkSession, export) -> DataFrame:
 
 
 def split_fields_regex(spark: SparkSession, export) -> DataFrame:
-    """Lines split as the original file job did: regex delimiter, trailing empties dropped."""
+    """Lines split with the delimiter read as a regular expression, trailing empties dropped (the legacy file job's split)."""
     exp = _export(spark, export)
     fields = split_regex_by_delimiter(F.col("line"), F.col("delim"), _all_delims(exp))
     return _line_delims(exp).select("line_id", fields.alias("fields")).select(

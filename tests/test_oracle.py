@@ -35,7 +35,7 @@ def _duck(sf_dir, sql):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_matches_reference_sql(spark, data_dir, name, folder):
+def test_report_matches_check_sql(spark, data_dir, name, folder):
     sf_dir = os.path.join(data_dir, folder)
     if folder == "odd" and "murmur31" in ORACLE_SQL[name]:
         pytest.skip("the SQL form of the hash is slow; it is checked on sf0.001")
