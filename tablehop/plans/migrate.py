@@ -135,6 +135,7 @@ def _publish(
     lossless: bool = False,
     after_write: Callable[[str], None] | None = None,
     on_staging: Callable[[str], None] | None = None,
+    rebalance: bool = False,
 ) -> MigrationReport:
     staging = _staging_name(target)
     created_tables: list[str] = []
@@ -149,7 +150,14 @@ def _publish(
         obs = Observation(f"migrate_{uuid.uuid4().hex[:8]}")
         aggs = checksum_aggregates(source_df.select(*[F.col(f"`{c}`") for c in cols]), algorithm, cols)
         observed = source_df.observe(obs, *aggs, *(extra_aggregates or []))
-        observed.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(quote_table(staging))
+        out = observed.select(*[F.col(f"`{c}`") for c in cols])
+        keys = [k.name for k in definition.partition_keys]
+        if rebalance and keys:
+            # one shuffle on the partition keys; adaptive execution splits a hot
+            # partition over several tasks and merges small ones, so files come out
+            # evenly sized instead of one per task and partition
+            out = out.hint("rebalance", *keys)
+        out.write.insertInto(quote_table(staging))
         seen = obs.get
         if after_write is not None:
             after_write(staging)
@@ -190,12 +198,15 @@ def migrate_table(
     algorithm: str = "xxh64",
     after_write: Callable[[str], None] | None = None,
     on_staging: Callable[[str], None] | None = None,
+    rebalance: bool = False,
 ) -> MigrationReport:
     """Table job: copy catalog table ``db.table`` to a verified ``<db>.<table>_snappy``.
 
     The source may be a legacy text table or any other catalog table. The target is
     ``<dest>/<table>_snappy`` (a trailing ``/`` on ``dest`` is ignored). ``after_write``
     runs after the write and before verification, with the staging table's name.
+    ``rebalance`` redistributes a partitioned copy by its keys before writing (for
+    sources not already laid out by them).
     """
     source = f"{db}.{table}"
     target = target_table(db, table)
@@ -204,7 +215,8 @@ def migrate_table(
     definition = table_definition(spark, source)
     df = scan_table(spark, source)
     return _publish(spark, source=source, source_df=df, definition=definition, target=target,
-                    location=location, algorithm=algorithm, after_write=after_write, on_staging=on_staging)
+                    location=location, algorithm=algorithm, after_write=after_write, on_staging=on_staging,
+                    rebalance=rebalance)
 
 
 def migrate_lzo_files(

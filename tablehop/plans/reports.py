@@ -515,29 +515,53 @@ def table_checksum_xxh64(spark: SparkSession, export) -> DataFrame:
                       F.coalesce("hash_sum", F.lit(0).cast("decimal(38,0)")).alias("hash_sum"))
 
 
-def checksum_per_partition(spark: SparkSession, export) -> DataFrame:
-    """Row count and legacy checksum per registered partition of each partitioned text table."""
+def _per_partition(spark: SparkSession, export, algorithm: str) -> DataFrame:
     exp = _export(spark, export)
     types = exp.column_types()
-    rows = _table_job_rows(exp).where(~F.col("has_nested") & (F.col("n_keys") > 0))
-    vals, keys = _serde_texts(exp, rows, nested=False)
-    data = rows.select("table_id", keys.alias("part_values"), F.lit(1).alias("n"),
-                       murmur31(F.array_join(F.concat(vals, keys), ",")).alias("h"))
-    lay = exp.layout.where(F.col("is_text") & ~F.col("has_nested") & (F.col("n_keys") > 0))
+    nested = algorithm != "murmur31"
+    rows = _table_job_rows(exp).where(F.col("n_keys") > 0)
+    if not nested:
+        rows = rows.where(~F.col("has_nested"))
+    vals, keys = _serde_texts(exp, rows, nested=nested)
+    row_hash = (murmur31(F.array_join(F.concat(vals, keys), ",")) if algorithm == "murmur31"
+                else xxh64_of_text_array(F.concat(vals, keys)))
+    data = rows.select("table_id", keys.alias("part_values"), F.lit(1).alias("n"), row_hash.alias("h"))
+    lay = exp.layout.where(F.col("is_text") & (F.col("n_keys") > 0))
+    if not nested:
+        lay = lay.where(~F.col("has_nested"))
     registered = exp.partitions.join(broadcast_if_small(lay.select("table_id", "key_types")), "table_id").select(
         "table_id",
         key_texts(
             F.transform("part_values", lambda v: F.when(v != F.lit("__HIVE_DEFAULT_PARTITION__"), v)),
             F.col("key_types"), types,
         ).alias("part_values"),
-        F.lit(0).alias("n"), F.lit(None).cast("int").alias("h"),
+        F.lit(0).alias("n"), F.lit(None).cast(data.schema["h"].dataType).alias("h"),
     )
     per = data.unionByName(registered).groupBy("table_id", "part_values").agg(
-        F.sum("n").cast("bigint").alias("row_count"), hash_sum(F.col("h"), "murmur31").alias("hash_sum")
+        F.sum("n").cast("bigint").alias("row_count"), hash_sum(F.col("h"), algorithm).alias("hash_sum")
     )
     return per.join(_names(exp), "table_id").select("db_name", "table_name", "part_values", "row_count", "hash_sum")
 
 
+def checksum_per_partition(spark: SparkSession, export) -> DataFrame:
+    """Row count and legacy checksum per registered partition of each partitioned text table.
+
+    Registered partitions without rows are listed with 0 and 0; partition values are
+    the typed values as text, NULL kept. The sums over a table's partitions equal its
+    ``table_checksum``.
+    """
+    return _per_partition(spark, export, "murmur31")
+
+
+def checksum_per_partition_xxh64(spark: SparkSession, export) -> DataFrame:
+    """As ``checksum_per_partition`` with the strong hash (``decimal(38,0)`` sums).
+
+    Localizes a failed default verification to partitions; its sums over a table's
+    partitions equal that table's ``table_checksum_xxh64``. Nested columns included.
+    """
+    return _per_partition(spark, export, "xxh64")
+
+
 # ---------------------------------------------------------------- one table's rows
 
 def table_columns(exp: WarehouseExport, qualified: str) -> list[ColumnDef]:

@@ -126,3 +126,11 @@ def test_file_job_rejects_nested_schema_before_reading(spark, warehouse):
     with pytest.raises(NestedColumnError):
         M.migrate_lzo_files(spark, os.path.join(warehouse, "missing"), os.path.join(warehouse, "out4"), "db1", "tags")
     assert not os.path.exists(os.path.join(warehouse, "out4"))
+
+
+def test_rebalanced_partitioned_copy_verifies(spark, warehouse):
+    r = M.migrate_table(spark, os.path.join(warehouse, "out5"), "db1", "events", rebalance=True)
+    assert r.matches and r.target_rows == 3
+    keys = sorted((x["dt"], x["region"]) for x in spark.table("db1.events_snappy").select("dt", "region").distinct().collect()
+                  if x["dt"] is not None)
+    assert keys == [("2026-01-01", "a/b")]

@@ -47,6 +47,15 @@ def test_partition_sums_add_up_to_the_table(spark, odd):
         assert whole[(r["db_name"], r["table_name"])] == (r["n"], r["h"])
 
 
+def test_strong_partition_sums_add_up_to_the_table(spark, odd):
+    whole = {(r["db_name"], r["table_name"]): (r["row_count"], r["hash_sum"]) for r in R.table_checksum_xxh64(spark, odd).collect()}
+    parts = R.checksum_per_partition_xxh64(spark, odd).groupBy("db_name", "table_name").agg(
+        F.sum("row_count").alias("n"), F.sum("hash_sum").alias("h")).collect()
+    assert parts
+    for r in parts:
+        assert whole[(r["db_name"], r["table_name"])] == (r["n"], r["h"])
+
+
 def test_file_sums_add_up_to_the_table(spark, odd):
     per_table = {(r["db_name"], r["table_name"]): (r["line_count"], r["hash_sum"]) for r in R.raw_text_checksum(spark, odd).collect()}
     names = {r["table_id"]: (r["db_name"], r["table_name"]) for r in odd.layout.collect()}
