@@ -52,6 +52,11 @@ def split_regex(line: Column, pattern: str) -> Column:
     return F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(F.slice(parts, 1, last_kept))
 
 
+def split_fields(line: Column, delimiter: str = ",", regex: bool = False) -> Column:
+    """Positional fields of a line: literal delimiter by default, a Java regex with ``regex``."""
+    return split_regex(line, delimiter) if regex else split_literal(line, delimiter)
+
+
 def _by_delimiter(line: Column, delimiter: Column, delimiters: Iterable[str], splitter) -> Column:
     expr = None
     for d in sorted(set(delimiters)):
@@ -86,6 +91,12 @@ def normalize_null_fields(fields: Column) -> Column:
     return F.transform(fields, lambda x: F.when(~is_null_marker(x), x))
 
 
+def normalize_nulls(fields: Column, null_values: Iterable[str] = ("", NULL_MARKER)) -> Column:
+    """Replace the given null spellings by NULL in an array of fields; rows are never dropped."""
+    markers = list(null_values)
+    return F.transform(fields, lambda x: F.when(~x.isin(*markers), x))
+
+
 def count_nulls(fields: Column) -> Column:
     return F.size(F.filter(fields, lambda x: x.isNull()))
 

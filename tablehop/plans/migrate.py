@@ -267,3 +267,17 @@ def migrate_lzo_files(
                     location=location, algorithm=algorithm, extra_aggregates=extra,
                     write_columns=[c.name for c in definition.columns], files_read=files,
                     lossless=require_lossless_text, after_write=after_write, on_staging=on_staging)
+
+
+def migrate_with_rollback(spark: SparkSession, job: str, **kwargs) -> MigrationReport:
+    """Run the table job (``job="table"``) or the file job (``job="files"``) all-or-nothing.
+
+    Both jobs already roll back on a mismatch or any error: the staging table and the
+    target path they created are removed and the error is re-raised; an existing
+    target is refused before anything is written. Keyword arguments go to the job.
+    """
+    if job == "table":
+        return migrate_table(spark, **kwargs)
+    if job == "files":
+        return migrate_lzo_files(spark, **kwargs)
+    raise ValueError(f"unknown job {job!r}; expected 'table' or 'files'")

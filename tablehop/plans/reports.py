@@ -23,10 +23,11 @@ from tablehop.functions.text import (
     normalize_null_fields,
     raw_row_string,
     split_by_delimiter,
+    split_literal,
     split_regex_by_delimiter,
 )
 from tablehop.functions.values import is_missing
-from tablehop.operators.checksum import hash_sum, row_string
+from tablehop.operators.checksum import hash_sum, row_string, xxh64_row_hash
 from tablehop.operators.typing import (
     apply_table_schema,
     first_extra_field,
@@ -583,8 +584,6 @@ def typed_lines(exp: WarehouseExport, qualified: str, mode: str, rule: str = "fi
     cols = table_columns(exp, qualified)
     delim = _table_delimiter(exp, qualified)
     lines = (exp.file_job_lines(("lzo", "text")) if rule == "file" else exp.table_job_lines()).where(F.col("table_id") == tid)
-    from tablehop.functions.text import split_literal
-
     split = lines.select(*keep, split_literal(F.col("line"), delim).alias("__fields"), "part_values")
     return apply_table_schema(split, cols, fields="__fields", part_values="part_values", mode=mode, keep=keep)
 
@@ -613,8 +612,6 @@ def row_checksum_query(spark: SparkSession, export, table: str = "weblogs.web_hi
 
 def row_checksum_xxh64_query(spark: SparkSession, export, table: str = "weblogs.web_hits") -> DataFrame:
     """Strong per-row hash (null flags and field boundaries) of one table's typed lines."""
-    from tablehop.operators.checksum import xxh64_row_hash
-
     typed = typed_lines(_export(spark, export), table, "strict")
     cols = [c for c in typed.columns if c != "line_id"]
     return typed.select("line_id", xxh64_row_hash(typed, cols).alias("checksum"))

@@ -134,3 +134,10 @@ def test_rebalanced_partitioned_copy_verifies(spark, warehouse):
     keys = sorted((x["dt"], x["region"]) for x in spark.table("db1.events_snappy").select("dt", "region").distinct().collect()
                   if x["dt"] is not None)
     assert keys == [("2026-01-01", "a/b")]
+
+
+def test_migrate_with_rollback_dispatches_both_jobs(spark, warehouse):
+    r = M.migrate_with_rollback(spark, "table", dest=os.path.join(warehouse, "out6"), db="db1", table="order")
+    assert r.matches
+    with pytest.raises(ValueError):
+        M.migrate_with_rollback(spark, "other")

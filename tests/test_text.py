@@ -66,3 +66,13 @@ def test_null_markers_become_null_in_place(spark):
 def test_raw_row_string_drops_markers_and_rejoins_with_commas(spark):
     df = spark.createDataFrame([(["a", "", "\\N", "b"],), ([""],)], "f array<string>")
     assert [r[0] for r in df.select(raw_row_string(F.col("f"))).collect()] == ["a,b", ""]
+
+
+def test_split_fields_and_configurable_null_markers(spark):
+    from tablehop.functions.text import normalize_nulls, split_fields
+
+    df = spark.createDataFrame([("a|b||NULL",)], "line string")
+    assert df.select(split_fields(F.col("line"), "|")).first()[0] == ["a", "b", "", "NULL"]
+    assert df.select(split_fields(F.col("line"), "\\|", regex=True)).first()[0] == ["a", "b", "", "NULL"]
+    got = df.select(normalize_nulls(split_fields(F.col("line"), "|"), ["NULL"])).first()[0]
+    assert got == ["a", "b", "", None]
