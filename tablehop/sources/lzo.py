@@ -17,7 +17,8 @@ more parallelism downstream repartition after the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,3 +85,24 @@ def scan_lzo_text(spark: SparkSession, location: str, partition_keys: Sequence[s
 def count_input_files(df: DataFrame) -> int:
     """Number of files a scan reads (from the listing, without reading them)."""
     return len(df.inputFiles())
+
+
+def scan_lzo_tables(
+    spark: SparkSession, tables: Iterable[tuple[int, str, Sequence[str]]]
+) -> tuple[DataFrame | None, dict[int, int]]:
+    """Lines of several tables' LZO files, and the number of files read per table.
+
+    ``tables`` holds (table_id, location, partition keys). A table whose directory has
+    no matching file reads zero files and contributes no lines. The counts come from
+    Spark's listing, without reading the files.
+    """
+    parts, files = [], {}
+    for table_id, location, keys in tables:
+        try:
+            df = scan_lzo_text(spark, location, keys)
+        except NoInputFilesError:
+            files[table_id] = 0
+            continue
+        files[table_id] = count_input_files(df)
+        parts.append(df.select(F.lit(table_id).cast("bigint").alias("table_id"), "path", "line", "part_values"))
+    return (reduce(DataFrame.unionByName, parts) if parts else None), files

@@ -141,3 +141,14 @@ def test_migrate_with_rollback_dispatches_both_jobs(spark, warehouse):
     assert r.matches
     with pytest.raises(ValueError):
         M.migrate_with_rollback(spark, "other")
+
+
+def test_files_read_per_table(spark, warehouse):
+    from tablehop.sources.lzo import scan_lzo_tables
+
+    base = os.path.join(warehouse, "wh", "db1.db")
+    lines, files = scan_lzo_tables(spark, [(1, os.path.join(base, "order"), []),
+                                           (2, os.path.join(base, "events"), ["dt", "region"]),
+                                           (3, os.path.join(base, "absent"), [])])
+    assert files == {1: 2, 2: 3, 3: 0}
+    assert {r["table_id"]: r["count"] for r in lines.groupBy("table_id").count().collect()} == {1: 5, 2: 4}
