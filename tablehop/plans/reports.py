@@ -26,13 +26,12 @@ from tablehop.functions.text import (
     split_literal,
     split_regex_by_delimiter,
 )
-from tablehop.functions.values import is_missing
+from tablehop.functions.values import by_type, canonical_text, is_missing, parse_text
 from tablehop.operators.checksum import hash_sum, row_string, xxh64_row_hash
 from tablehop.operators.typing import (
     apply_table_schema,
     first_extra_field,
     key_texts,
-    malformed_flags,
     too_many_fields,
     typed_texts,
 )
@@ -356,24 +355,31 @@ def null_marker_profile(spark: SparkSession, export) -> DataFrame:
     )
 
 
+def _per_value(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per declared data column of each line: ``pos``, its type ``t`` and ``field``.
+
+    Exploding first lets the per-type rules run as plain generated code (a CASE over
+    the catalog's types) instead of inside a lambda; the rows feed straight into a
+    partial aggregation or a filter in the same stage.
+    """
+    vals = rows.select(*keep, "fields", F.posexplode("data_types").alias("pos", "t"))
+    return vals.select(*keep, "pos", "t", F.get(F.col("fields"), F.col("pos")).alias("field"))
+
+
 def parse_error_summary(spark: SparkSession, export) -> DataFrame:
     """Per column: missing, malformed, and valid-but-non-canonical values under strict typing."""
     exp = _export(spark, export)
-    types = exp.column_types()
+    types = [t for t in exp.column_types() if not is_nested(t)]
     rows = _file_job_rows(exp)
-    texts = typed_texts(F.col("fields"), F.col("data_types"), types, "lenient")
-    per_value = rows.select(
-        "table_id",
-        F.posexplode(F.transform(F.arrays_zip(F.col("data_types"), texts.alias("t")), lambda z, i: F.struct(
-            is_missing(F.get(F.col("fields"), i)).alias("missing"),
-            z["t"].alias("canonical"),
-            F.get(F.col("fields"), i).alias("raw"),
-        ))).alias("pos", "v"),
-    )
+    values = _per_value(rows, "table_id")
+    field = F.col("field")
+    canonical = by_type(F.col("t"), types, lambda tt: canonical_text(tt, field, "lenient"))
+    per_value = values.select("table_id", "pos", is_missing(field).alias("missing"),
+                              canonical.alias("canonical"), field.alias("raw"))
     counts = per_value.groupBy("table_id", "pos").agg(
-        F.count_if("v.missing").alias("n_null"),
-        F.count_if(~F.col("v.missing") & F.col("v.canonical").isNull()).alias("n_malformed"),
-        F.count_if(~F.col("v.missing") & F.col("v.canonical").isNotNull() & (F.col("v.canonical") != F.col("v.raw"))).alias("n_noncanonical"),
+        F.count_if("missing").alias("n_null"),
+        F.count_if(~F.col("missing") & F.col("canonical").isNull()).alias("n_malformed"),
+        F.count_if(~F.col("missing") & F.col("canonical").isNotNull() & (F.col("canonical") != F.col("raw"))).alias("n_noncanonical"),
     )
     lines = rows.groupBy("table_id").agg(F.count(F.lit(1)).alias("n_lines"))
     cols = _lzo_columns(exp).where(~F.col("data_type").rlike(r"^(array|map|struct)<"))
@@ -384,24 +390,20 @@ def parse_error_summary(spark: SparkSession, export) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, export) -> DataFrame:
     """Every value strict typing rejects, and every line with non-empty extra fields."""
     exp = _export(spark, export)
-    types = exp.column_types()
+    types = [t for t in exp.column_types() if not is_nested(t)]
     rows = _file_job_rows(exp)
-    bad = malformed_flags(F.col("fields"), F.col("data_types"), types)
-    problems = F.filter(
-        F.concat(
-            F.transform(F.arrays_zip(F.col("data_names"), bad.alias("b")), lambda z, i: F.struct(
-                z["data_names"].alias("col_name"), F.lit("malformed_value").alias("reason"),
-                F.get(F.col("fields"), i).alias("bad_value"), z["b"].alias("bad"))),
-            F.array(F.struct(
-                F.lit(None).cast("string").alias("col_name"), F.lit("too_many_fields").alias("reason"),
-                first_extra_field(F.col("fields"), F.col("n_columns")).alias("bad_value"),
-                too_many_fields(F.col("fields"), F.col("n_columns")).alias("bad"))),
-        ),
-        lambda p: p["bad"],
-    )
-    return rows.select("line_id", "table_id", F.explode(problems).alias("p")).select(
-        "line_id", "table_id", "p.col_name", "p.reason", "p.bad_value"
-    )
+    values = _per_value(rows, "line_id", "table_id", "data_names")
+    field = F.col("field")
+    bad = ~is_missing(field) & by_type(F.col("t"), types, lambda tt: parse_text(tt, field, "lenient").isNull())
+    malformed = values.where(F.coalesce(bad, F.lit(False))).select(
+        "line_id", "table_id", F.get(F.col("data_names"), F.col("pos")).alias("col_name"),
+        F.lit("malformed_value").alias("reason"), field.alias("bad_value"),
+    )
+    extra = rows.where(too_many_fields(F.col("fields"), F.col("n_columns"))).select(
+        "line_id", "table_id", F.lit(None).cast("string").alias("col_name"), F.lit("too_many_fields").alias("reason"),
+        first_extra_field(F.col("fields"), F.col("n_columns")).alias("bad_value"),
+    )
+    return malformed.unionByName(extra)
 
 
 def duplicate_row_report(spark: SparkSession, export) -> DataFrame:
