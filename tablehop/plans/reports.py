@@ -331,20 +331,27 @@ def _lzo_columns(exp: WarehouseExport, with_nested: bool = True) -> DataFrame:
              F.col("col.data_types").alias("data_type"))
 
 
+def _per_value(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per declared data column of each line: ``pos``, its type ``t`` and ``field``.
+
+    Exploding first lets the per-type rules run as plain generated code (a CASE over
+    the catalog's types) instead of inside a lambda; the rows feed straight into a
+    partial aggregation or a filter in the same stage.
+    """
+    vals = rows.select(*keep, "fields", F.posexplode("data_types").alias("pos", "t"))
+    return vals.select(*keep, "pos", "t", F.get(F.col("fields"), F.col("pos")).alias("field"))
+
+
 def null_marker_profile(spark: SparkSession, export) -> DataFrame:
     """How each column's missing values are written: ``\\N``, empty field, or absent field."""
     exp = _export(spark, export)
     rows = _file_job_rows(exp)
-    per_value = rows.select(
-        "table_id",
-        F.posexplode(F.transform("data_types", lambda t, i: F.struct(
-            (F.get(F.col("fields"), i) == F.lit(NULL_MARKER)).alias("bn"),
-            (F.get(F.col("fields"), i) == F.lit("")).alias("empty"),
-            (F.size("fields") <= i).alias("absent"),
-        ))).alias("pos", "v"),
-    )
-    counts = per_value.groupBy("table_id", "pos").agg(
-        F.count_if("v.bn").alias("n_backslash_n"), F.count_if("v.empty").alias("n_empty"), F.count_if("v.absent").alias("n_absent"),
+    values = _per_value(rows, "table_id")
+    field = F.col("field")
+    counts = values.groupBy("table_id", "pos").agg(
+        F.count_if(field == F.lit(NULL_MARKER)).alias("n_backslash_n"),
+        F.count_if(field == F.lit("")).alias("n_empty"),
+        F.count_if(field.isNull()).alias("n_absent"),
     )
     cols = _lzo_columns(exp)
     out = cols.join(counts, ["table_id", "pos"], "left")
@@ -355,17 +362,6 @@ def null_marker_profile(spark: SparkSession, export) -> DataFrame:
     )
 
 
-def _per_value(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per declared data column of each line: ``pos``, its type ``t`` and ``field``.
-
-    Exploding first lets the per-type rules run as plain generated code (a CASE over
-    the catalog's types) instead of inside a lambda; the rows feed straight into a
-    partial aggregation or a filter in the same stage.
-    """
-    vals = rows.select(*keep, "fields", F.posexplode("data_types").alias("pos", "t"))
-    return vals.select(*keep, "pos", "t", F.get(F.col("fields"), F.col("pos")).alias("field"))
-
-
 def parse_error_summary(spark: SparkSession, export) -> DataFrame:
     """Per column: missing, malformed, and valid-but-non-canonical values under strict typing."""
     exp = _export(spark, export)
