@@ -208,7 +208,29 @@ FROM last l JOIN tbl t ON t.db_name = l.db AND t.table_name = l.tab
 JOIN files_read f ON f.table_id = t.table_id AND f.modified_at > l.last_request
 GROUP BY t.db_name, t.table_name, l.last_request""")
 
+# The first ten rows of ops.sensor_samples as the table job reads it (files directly in
+# the location, .lzo only; '\N' and '' are NULL for these non-text columns; values are
+# trimmed of spaces and must match the integer or decimal/scientific form).
+PREVIEW_SENSOR_SAMPLES_SQL = _with(r"""
+, src AS (
+  SELECT string_split(l.line, t.delim) AS f FROM text_lines l
+  JOIN storage_files sf ON sf.file_id = l.file_id
+  JOIN tbl t ON t.table_id = l.table_id
+  WHERE t.db_name = 'ops' AND t.table_name = 'sensor_samples'
+    AND regexp_extract(sf.path, '^(.*)/[^/]*$', 1) = t.location AND sf.path LIKE '%.lzo'),
+v AS (SELECT list_transform(f, lambda x: CASE WHEN x IN ('', '\N') THEN NULL ELSE trim(x, ' ') END) AS f FROM src)
+SELECT
+  CASE WHEN regexp_matches(f[1], '^[+-]?[0-9]+$') THEN TRY_CAST(f[1] AS INTEGER) END AS device_id,
+  CASE WHEN regexp_matches(f[2], '^[+-]?[0-9]+$') THEN TRY_CAST(f[2] AS BIGINT) END AS sample_seq,
+  CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[3] AS FLOAT) END AS temp_c,
+  CASE WHEN regexp_matches(f[4], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[4] AS FLOAT) END AS humidity,
+  CASE WHEN regexp_matches(f[5], '^[+-]?[0-9]+$') THEN TRY_CAST(f[5] AS SMALLINT) END AS battery
+FROM v
+ORDER BY sample_seq NULLS LAST, device_id NULLS LAST, temp_c NULLS LAST, humidity NULLS LAST, battery NULLS LAST
+LIMIT 10""")
+
 ORACLE_SQL: dict[str, str] = {
+    "preview_table": PREVIEW_SENSOR_SAMPLES_SQL,
     "murmur31_hash": MURMUR31_HASH_SQL,
     "split_fields": SPLIT_FIELDS_SQL,
     "normalize_nulls": NORMALIZE_NULLS_SQL,
