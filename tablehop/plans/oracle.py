@@ -229,7 +229,37 @@ FROM v
 ORDER BY sample_seq NULLS LAST, device_id NULLS LAST, temp_c NULLS LAST, humidity NULLS LAST, battery NULLS LAST
 LIMIT 10""")
 
+# weblogs.app_events as the table job reads it: .lzo files directly in registered
+# partition locations only; '\N' is NULL everywhere, '' is NULL except in text columns;
+# non-text values are trimmed and must parse; varchar(12) keeps its first 12 characters;
+# dt comes from the partition's registered value.
+SCAN_APP_EVENTS_SQL = _with(r"""
+, parts AS (
+  SELECT p.location, CASE WHEN p.part_values[1] = '__HIVE_DEFAULT_PARTITION__' THEN NULL ELSE p.part_values[1] END AS dt
+  FROM hive_partitions p JOIN tbl t USING (table_id)
+  WHERE t.db_name = 'weblogs' AND t.table_name = 'app_events'),
+src AS (
+  SELECT string_split(l.line, t.delim) AS f, parts.dt FROM text_lines l
+  JOIN storage_files sf ON sf.file_id = l.file_id
+  JOIN tbl t ON t.table_id = l.table_id
+  JOIN parts ON parts.location = regexp_extract(sf.path, '^(.*)/[^/]*$', 1)
+  WHERE t.db_name = 'weblogs' AND t.table_name = 'app_events' AND sf.path LIKE '%.lzo'),
+v AS (SELECT list_transform(f, lambda x: CASE WHEN x = '\N' THEN NULL ELSE x END) AS f, dt FROM src)
+SELECT
+  CASE WHEN regexp_matches(trim(f[1], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS event_id,
+  CASE WHEN regexp_matches(trim(f[2], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[2], ' ') AS BIGINT) END AS user_id,
+  f[3] AS event_name,
+  f[4] AS payload,
+  CASE WHEN regexp_matches(trim(f[5], ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+       THEN TRY_CAST(trim(f[5], ' ') AS TIMESTAMP) END AS client_ts,
+  CASE WHEN regexp_matches(trim(f[6], ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+       THEN TRY_CAST(trim(f[6], ' ') AS TIMESTAMP) END AS server_ts,
+  substr(f[7], 1, 12) AS app_version,
+  dt
+FROM v""")
+
 ORACLE_SQL: dict[str, str] = {
+    "scan_table": SCAN_APP_EVENTS_SQL,
     "preview_table": PREVIEW_SENSOR_SAMPLES_SQL,
     "murmur31_hash": MURMUR31_HASH_SQL,
     "split_fields": SPLIT_FIELDS_SQL,

@@ -10,7 +10,7 @@ import pytest
 from tablehop.plans import reports as R
 from tablehop.plans.oracle import ORACLE_SQL
 
-REPORTS = {"preview_table": "preview_table_query"}
+REPORTS = {"preview_table": "preview_table_query", "scan_table": "table_rows"}
 EXPORT_TABLES = ("hive_tables", "hive_columns", "hive_partitions", "storage_files", "text_lines", "migration_requests")
 
 
@@ -42,7 +42,10 @@ def test_report_matches_check_sql(spark, data_dir, name, folder):
         pytest.skip("the SQL form of the hash is slow; it is checked on sf0.001")
     if not os.path.isdir(sf_dir):
         pytest.skip(f"no {folder} data")
-    df = getattr(R, REPORTS.get(name, name))(spark, sf_dir)
+    if name == "scan_table":
+        df = R.table_rows(spark, sf_dir, "weblogs.app_events")
+    else:
+        df = getattr(R, REPORTS.get(name, name))(spark, sf_dir)
     cols, want = _duck(sf_dir, ORACLE_SQL[name])
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
