@@ -258,7 +258,30 @@ SELECT
   dt
 FROM v""")
 
+# ops.meter_reads typed leniently as the file job reads it: every .lzo file in a
+# dt=... directory, registered or not; '' and '\N' are NULL; non-text values trimmed and
+# NULL unless they parse; varchar(8) longer than 8 characters is NULL; dt from the
+# directory name.
+LENIENT_METER_READS_SQL = _with(r"""
+, src AS (
+  SELECT list_transform(l.fields, lambda x: CASE WHEN x IN ('', '\N') THEN NULL ELSE x END) AS f, r.part_values
+  FROM read_lines l JOIN files_read r USING (file_id) JOIN tbl t ON t.table_id = l.table_id
+  WHERE t.db_name = 'ops' AND t.table_name = 'meter_reads')
+SELECT
+  CASE WHEN regexp_matches(trim(f[1], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS meter_id,
+  CASE WHEN regexp_matches(trim(f[2], ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+       THEN TRY_CAST(trim(f[2], ' ') AS TIMESTAMP) END AS read_at,
+  CASE WHEN regexp_matches(trim(f[3], ' '), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN TRY_CAST(trim(f[3], ' ') AS DOUBLE) END AS kwh,
+  CASE WHEN regexp_matches(trim(f[4], ' '), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN TRY_CAST(trim(f[4], ' ') AS FLOAT) END AS voltage,
+  f[5] AS status,
+  CASE WHEN length(f[6]) <= 8 THEN f[6] END AS site_code,
+  part_values[1] AS dt
+FROM src""")
+
 ORACLE_SQL: dict[str, str] = {
+    "apply_table_schema_lenient": LENIENT_METER_READS_SQL,
     "scan_table": SCAN_APP_EVENTS_SQL,
     "preview_table": PREVIEW_SENSOR_SAMPLES_SQL,
     "murmur31_hash": MURMUR31_HASH_SQL,

@@ -10,7 +10,8 @@ import pytest
 from tablehop.plans import reports as R
 from tablehop.plans.oracle import ORACLE_SQL
 
-REPORTS = {"preview_table": "preview_table_query", "scan_table": "table_rows"}
+REPORTS = {"preview_table": "preview_table_query", "scan_table": "table_rows",
+           "apply_table_schema_lenient": "apply_table_schema_lenient_query"}
 EXPORT_TABLES = ("hive_tables", "hive_columns", "hive_partitions", "storage_files", "text_lines", "migration_requests")
 
 
