@@ -280,7 +280,28 @@ SELECT
   part_values[1] AS dt
 FROM src""")
 
+# weblogs.web_hits typed by the file job's rules (the table holds no malformed value,
+# so strict typing returns exactly these rows).
+STRICT_WEB_HITS_SQL = _with(r"""
+, src AS (
+  SELECT list_transform(l.fields, lambda x: CASE WHEN x IN ('', '\N') THEN NULL ELSE x END) AS f
+  FROM read_lines l JOIN tbl t ON t.table_id = l.table_id
+  WHERE t.db_name = 'weblogs' AND t.table_name = 'web_hits')
+SELECT
+  CASE WHEN regexp_matches(trim(f[1], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS hit_id,
+  f[2] AS session_id,
+  f[3] AS url_path,
+  CASE WHEN regexp_matches(trim(f[4], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[4], ' ') AS SMALLINT) END AS status_code,
+  CASE WHEN regexp_matches(trim(f[5], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[5], ' ') AS BIGINT) END AS bytes_sent,
+  CASE WHEN regexp_matches(trim(f[6], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[6], ' ') AS INTEGER) END AS latency_ms,
+  f[7] AS user_agent,
+  f[8] AS referrer,
+  CASE WHEN regexp_matches(trim(f[9], ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+       THEN TRY_CAST(trim(f[9], ' ') AS TIMESTAMP) END AS hit_time
+FROM src""")
+
 ORACLE_SQL: dict[str, str] = {
+    "apply_table_schema": STRICT_WEB_HITS_SQL,
     "apply_table_schema_lenient": LENIENT_METER_READS_SQL,
     "scan_table": SCAN_APP_EVENTS_SQL,
     "preview_table": PREVIEW_SENSOR_SAMPLES_SQL,

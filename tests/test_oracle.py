@@ -11,7 +11,8 @@ from tablehop.plans import reports as R
 from tablehop.plans.oracle import ORACLE_SQL
 
 REPORTS = {"preview_table": "preview_table_query", "scan_table": "table_rows",
-           "apply_table_schema_lenient": "apply_table_schema_lenient_query"}
+           "apply_table_schema_lenient": "apply_table_schema_lenient_query",
+           "apply_table_schema": "apply_table_schema_query"}
 EXPORT_TABLES = ("hive_tables", "hive_columns", "hive_partitions", "storage_files", "text_lines", "migration_requests")
 
 
