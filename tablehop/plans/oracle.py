@@ -300,7 +300,80 @@ SELECT
        THEN TRY_CAST(trim(f[9], ' ') AS TIMESTAMP) END AS hit_time
 FROM src""")
 
+# Files the table job reads for unpartitioned text tables and registered partitions.
+TABLE_JOB_CTES = r"""
+, tj_files AS (
+  SELECT sf.file_id, sf.table_id, NULL AS part_value_1, NULL AS part_value_2
+  FROM storage_files sf JOIN tbl t USING (table_id)
+  WHERE t.is_text AND len(t.keys) = 0 AND regexp_extract(sf.path, '^(.*)/[^/]*$', 1) = t.location
+    AND ((t.kind = 'lzo' AND sf.path LIKE '%.lzo')
+         OR (t.kind = 'text' AND NOT regexp_matches(regexp_extract(sf.path, '([^/]*)$', 1), '^[_.]')))
+  UNION ALL
+  SELECT sf.file_id, sf.table_id,
+    CASE WHEN p.part_values[1] = '__HIVE_DEFAULT_PARTITION__' THEN NULL ELSE p.part_values[1] END,
+    CASE WHEN p.part_values[2] = '__HIVE_DEFAULT_PARTITION__' THEN NULL ELSE p.part_values[2] END
+  FROM storage_files sf JOIN tbl t USING (table_id)
+  JOIN hive_partitions p ON p.table_id = sf.table_id AND p.location = regexp_extract(sf.path, '^(.*)/[^/]*$', 1)
+  WHERE t.is_text AND len(t.keys) > 0 AND sf.path LIKE '%.lzo'),
+tj_lines AS (
+  SELECT l.*, f.part_value_1, f.part_value_2, string_split(l.line, t.delim) AS fields
+  FROM text_lines l JOIN tj_files f USING (file_id) JOIN tbl t ON t.table_id = l.table_id)
+"""
+
+MIGRATE_TABLE_SQL = _with(TABLE_JOB_CTES + r"""
+SELECT 'ops.sensor_samples_snappy' AS target, '/warehouse/parquet/sensor_samples_snappy' AS location,
+  count(*)::BIGINT AS source_rows, count(*)::BIGINT AS target_rows, true AS matches, 'migrated' AS status
+FROM tj_lines l JOIN tbl t ON t.table_id = l.table_id
+WHERE t.db_name = 'ops' AND t.table_name = 'sensor_samples'""")
+
+MIGRATE_LZO_FILES_SQL = _with(r"""
+SELECT 'weblogs.web_hits_snappy' AS target, '/warehouse/parquet/web_hits_snappy' AS location,
+  (SELECT count(*) FROM files_read r JOIN tbl t USING (table_id) WHERE t.db_name = 'weblogs' AND t.table_name = 'web_hits')::BIGINT AS files_read,
+  count(*)::BIGINT AS source_rows, count(*)::BIGINT AS target_rows, true AS matches, 'migrated' AS status
+FROM read_lines l JOIN tbl t ON t.table_id = l.table_id
+WHERE t.db_name = 'weblogs' AND t.table_name = 'web_hits'""")
+
+MIGRATE_LZO_FILES_PARTITIONED_SQL = _with(r"""
+SELECT TRY_CAST(r.part_values[1] AS INTEGER) AS year, r.part_values[2] AS month, count(*)::BIGINT AS row_count
+FROM text_lines l JOIN files_read r USING (file_id) JOIN tbl t ON t.table_id = r.table_id
+WHERE t.db_name = 'archive' AND t.table_name = 'card_payments_2025'
+GROUP BY ALL""")
+
+WRITE_PARTITIONED_TABLE_SQL = _with(TABLE_JOB_CTES + r"""
+SELECT TRY_CAST(part_value_1 AS INTEGER) AS year, part_value_2 AS month, count(*)::BIGINT AS row_count
+FROM tj_lines l JOIN tbl t ON t.table_id = l.table_id
+WHERE t.db_name = 'finance' AND t.table_name = 'card_payments'
+GROUP BY ALL""")
+
+MIGRATE_PARTITIONED_TABLE_SQL = _with(TABLE_JOB_CTES + r"""
+SELECT 'dt=' || coalesce(replace(replace(replace(replace(replace(part_value_1, '%', '%25'), '/', '%2F'), '=', '%3D'),
+                                           '#', '%23'), ':', '%3A'), '__HIVE_DEFAULT_PARTITION__') AS dir,
+  count(*)::BIGINT AS row_count
+FROM tj_lines l JOIN tbl t ON t.table_id = l.table_id
+WHERE t.db_name = 'weblogs' AND t.table_name = 'app_events'
+GROUP BY ALL""")
+
+MIGRATE_BUCKETED_TABLE_SQL = _with(TABLE_JOB_CTES + r"""
+SELECT CASE WHEN regexp_matches(trim(fields[1], ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fields[1], ' ') AS BIGINT) END AS shipment_id,
+  count(*)::BIGINT AS n
+FROM tj_lines l JOIN tbl t ON t.table_id = l.table_id
+WHERE t.db_name = 'ops' AND t.table_name = 'shipments'
+GROUP BY ALL""")
+
+# Which copy damage each checksum notices does not depend on the data.
+CHECKSUM_BLIND_SPOTS_SQL = """
+SELECT * FROM (VALUES ('reordered', true, true), ('null_swap', true, false), ('comma_shift', true, false),
+                      ('dropped', false, false), ('duplicated', false, false), ('edited', false, false))
+  AS v(kind, murmur_equal, xxh64_equal)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "migrate_table": MIGRATE_TABLE_SQL,
+    "migrate_lzo_files": MIGRATE_LZO_FILES_SQL,
+    "migrate_lzo_files_partitioned": MIGRATE_LZO_FILES_PARTITIONED_SQL,
+    "write_partitioned_table": WRITE_PARTITIONED_TABLE_SQL,
+    "migrate_partitioned_table": MIGRATE_PARTITIONED_TABLE_SQL,
+    "migrate_bucketed_table": MIGRATE_BUCKETED_TABLE_SQL,
+    "checksum_blind_spots": CHECKSUM_BLIND_SPOTS_SQL,
     "apply_table_schema": STRICT_WEB_HITS_SQL,
     "apply_table_schema_lenient": LENIENT_METER_READS_SQL,
     "scan_table": SCAN_APP_EVENTS_SQL,

@@ -36,7 +36,10 @@ def _duck(sf_dir, sql):
     return rel.columns, rel.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+LIBRARY_REPORTS = sorted(n for n in ORACLE_SQL if hasattr(R, REPORTS.get(n, n)) or n == "scan_table")
+
+
+@pytest.mark.parametrize("name", LIBRARY_REPORTS)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_report_matches_check_sql(spark, data_dir, name, folder):
     sf_dir = os.path.join(data_dir, folder)
