@@ -53,14 +53,24 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable intermediate data.
+    """The shared folder for durable intermediate data, set as the context's checkpoint folder.
 
-    Uses the cluster's ``spark.checkpoint.dir``; only a session without one (a local
-    test run) gets a fresh folder under the system temporary directory.
+    It is the one the cluster names in ``spark.checkpoint.dir``. Only a local session
+    without that setting (a test run) gets a fresh temporary folder; on a cluster its
+    absence is an error, because executors cannot read each other's local folders.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="tablehop-checkpoint-")
-        spark.sparkContext.setCheckpointDir(d)
-    return d
-
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="tablehop-checkpoint-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
