@@ -28,7 +28,7 @@ _SIZED_TEXT = re.compile(r"^(varchar|char)\((\d+)\)$")
 
 
 def normalize_type(type_text: str) -> str:
-    return re.sub(r"\s+", "", type_text).lower().replace("integer", "int")
+    return re.sub(r"\binteger\b", "int", re.sub(r"\s+", "", type_text).lower())
 
 
 def spark_type(type_text: str) -> str:
@@ -75,10 +75,15 @@ class ColumnDef:
     type_text: str
     comment: str | None = None
     is_partition: bool = False
+    typed: bool = False  # ``type_text`` is already Spark's own and is kept exactly
 
     @property
     def spark_type(self) -> str:
-        return spark_type(self.type_text)
+        return self.type_text if self.typed else spark_type(self.type_text)
+
+    @property
+    def ddl_type(self) -> str:
+        return self.type_text if self.typed else ddl_type(self.type_text)
 
     @property
     def nested(self) -> bool:

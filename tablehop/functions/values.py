@@ -102,19 +102,20 @@ def _parse_collection(t: str, field: Column) -> Column:
                 F.when(F.instr(e, MAP_KEY_DELIM) > 0, F.substr(e, F.instr(e, MAP_KEY_DELIM) + 1)).alias("v"),
             ),
         )
-        # a key repeated in the text keeps its last value
-        last = F.filter(
-            entries,
-            lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda o: o["k"] == e["k"]),
-        )
         typed = F.transform(
-            last,
+            entries,
             lambda e: F.struct(
                 parse_text(key_t, e["k"], "serde").alias("key"),
                 F.when(e["v"].isNotNull() & (e["v"] != F.lit(NULL_MARKER)), parse_text(value_t, e["v"], "serde")).alias("value"),
             ),
         )
-        return F.map_from_entries(typed)
+        # an entry whose key is missing or malformed has no place in a map; a repeated key keeps its last value
+        keyed = F.filter(typed, lambda e: e["key"].isNotNull())
+        last = F.filter(
+            keyed,
+            lambda e, i: ~F.exists(F.slice(keyed, i + 2, F.size(keyed) + 1), lambda o: o["key"] == e["key"]),
+        )
+        return F.map_from_entries(last)
     raise ValueError(f"unsupported collection type {t!r}")
 
 

@@ -5,7 +5,7 @@ Two forms of the same rules (see ``tablehop.functions.values``):
 * ``apply_table_schema`` types the lines of one table whose schema is known when the
   plan is built: one projection of per-column expressions, compiled by whole-stage
   code generation.
-* ``typed_texts`` / ``key_texts`` / ``malformed_flags`` work on lines of many
+* ``typed_texts`` / ``key_texts`` work on lines of many
   tables at once: each line carries its table's column types as an array (joined
   from the small catalog), and the rules dispatch on the type text per value. That
   keeps catalog-wide profiles to one pass over the lines, with no per-table scans.
@@ -37,9 +37,13 @@ def reject_nested(columns: Sequence[ColumnDef]) -> None:
         raise NestedColumnError(f"columns {nested} have collection types, which the file job cannot type")
 
 
-def partition_value(type_text: str, value: Column) -> Column:
-    """Typed partition value from its (already unescaped) directory text."""
-    return F.when(value.isNotNull(), parse_text(type_text, value, "lenient")).cast(spark_type(type_text))
+def partition_value(column: ColumnDef, value: Column, mode: str = "lenient") -> Column:
+    """Typed partition value from its (already unescaped) directory text; ``strict`` fails on a malformed one."""
+    typed = F.when(value.isNotNull(), parse_text(column.type_text, value, "lenient"))
+    if mode == "strict":
+        msg = F.concat(F.lit(f"{MALFORMED_PREFIX}{column.name}: '"), value, F.lit("'"))
+        typed = F.when(value.isNotNull() & typed.isNull(), F.raise_error(msg)).otherwise(typed)
+    return typed.cast(spark_type(column.type_text))
 
 
 def too_many_fields(fields: Column, n_columns: Column | int) -> Column:
@@ -68,8 +72,8 @@ def apply_table_schema(
 
     Field *i* fills the *i*-th data column; missing fields are NULL. Partition columns
     come from ``part_values`` (directory values in key order). ``mode`` is ``strict``
-    (a bad value or a non-empty extra field fails the job with a message naming the
-    column), ``lenient`` (bad values become NULL, extra fields are ignored) or
+    (a bad value, also of a partition, or a non-empty extra field fails the job with a
+    message naming the column), ``lenient`` (bad values become NULL, extra fields are ignored) or
     ``serde`` (the table job's text SerDe rules). ``keep`` names input columns to
     carry in front of the typed ones.
     """
@@ -97,7 +101,7 @@ def apply_table_schema(
         if part_values is None:
             raise ValueError("partition columns need part_values")
         pv = F.col(part_values) if isinstance(part_values, str) else part_values
-        out += [partition_value(c.type_text, F.get(pv, i)).alias(c.name) for i, c in enumerate(keys)]
+        out += [partition_value(c, F.get(pv, i), mode).alias(c.name) for i, c in enumerate(keys)]
     return df.select(*out)
 
 
@@ -120,21 +124,8 @@ def type_lines(
     )
 
 
-def quarantine_lines(
-    lines: DataFrame,
-    columns: Sequence[ColumnDef],
-    delimiter: str,
-    *,
-    line: str = "line",
-    part_values: str | None = "part_values",
-    keep: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (accepted rows typed strictly, rejected lines with their problems).
-
-    A line is rejected when any value is malformed or a non-empty field lies beyond
-    the last column; blank and short lines are accepted. Both outputs come from one
-    pass when the caller writes them together (for instance in ``foreachBatch``).
-    """
+def mark_problems(lines: DataFrame, columns: Sequence[ColumnDef], delimiter: str, line: str = "line") -> DataFrame:
+    """Add each line's split ``__fields`` and its ``__problems``: what strict typing would reject."""
     data = [c for c in columns if not c.is_partition]
     reject_nested(data)
     fields = split_literal(F.col(line), delimiter)
@@ -148,15 +139,38 @@ def quarantine_lines(
         ),
         lambda p: p["bad"],
     )
-    marked = lines.select("*", fields.alias("__fields"), problems.alias("__problems"))
-    accepted = apply_table_schema(
-        marked.where(F.size("__problems") == 0), columns, fields="__fields",
-        part_values=part_values, mode="lenient", keep=keep,
-    )
-    rejected = marked.where(F.size("__problems") > 0).select(
-        *keep, F.col(line), F.inline(F.transform("__problems", lambda p: p.dropFields("bad")))
-    )
-    return accepted, rejected
+    return lines.select("*", fields.alias("__fields"), problems.alias("__problems"))
+
+
+def accepted_rows(marked: DataFrame, columns: Sequence[ColumnDef], part_values: str | None = "part_values",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows of marked lines without problems: ``keep``, then the table's own columns."""
+    return apply_table_schema(marked.where(F.size("__problems") == 0), columns, fields="__fields", part_values=part_values,
+                              mode="lenient", keep=keep)
+
+
+def rejected_lines(marked: DataFrame, *keep: str) -> DataFrame:
+    """The problems of marked lines, one row each: ``keep``, then column, reason and value."""
+    return marked.where(F.size("__problems") > 0).select(
+        *keep, F.inline(F.transform("__problems", lambda p: p.dropFields("bad"))))
+
+
+def quarantine_lines(
+    lines: DataFrame,
+    columns: Sequence[ColumnDef],
+    delimiter: str,
+    *,
+    line: str = "line",
+    part_values: str | None = "part_values",
+    keep: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Split lines into (accepted rows typed strictly, rejected lines with their problems).
+
+    A line is rejected when any value is malformed or a non-empty field lies beyond
+    the last column; blank and short lines are accepted.
+    """
+    marked = mark_problems(lines, columns, delimiter, line)
+    return accepted_rows(marked, columns, part_values, keep), rejected_lines(marked, *keep, line)
 
 
 # ----- many tables in one pass: per-value dispatch on the column's type text -----
@@ -187,14 +201,3 @@ def key_texts(part_values: Column, key_types: Column, type_texts: Sequence[str])
                         F.when(F.get(part_values, i).isNotNull(), canonical_text(tt, F.get(part_values, i), "lenient"))),
         ),
     )
-
-
-def malformed_flags(fields: Column, types: Column, type_texts: Sequence[str]) -> Column:
-    """Per data column, whether a present field fails to parse (collections never flagged)."""
-    return F.transform(
-        types,
-        lambda t, i: by_type(
-            t, type_texts,
-            lambda tt: F.lit(False) if is_nested(tt) else is_malformed(tt, F.get(fields, i)),
-        ),
-    )

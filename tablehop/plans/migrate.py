@@ -41,7 +41,7 @@ from tablehop.operators.checksum import (
     table_checksum,
 )
 from tablehop.operators.typing import apply_table_schema, reject_nested
-from tablehop.plans.naming import quote_table, target_path, target_table
+from tablehop.plans.naming import quote_table, target_path, target_table, unused_name
 from tablehop.sinks.parquet import create_parquet_table
 from tablehop.sources.catalog import scan_table, table_definition
 from tablehop.sources.lzo import count_input_files, scan_lzo_text
@@ -88,6 +88,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def same_path(spark: SparkSession, a: str | None, b: str) -> bool:
+    """Whether two spellings name the same file system path."""
+    def full(path: str) -> str:
+        fs, p = _hadoop_path(spark, path)
+        return fs.makeQualified(p).toString()
+
+    return a is not None and full(a) == full(b)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path``; only called for paths this run created."""
     fs, p = _hadoop_path(spark, path)
@@ -114,8 +123,31 @@ def rollback(spark: SparkSession, tables: list[str], paths: list[str]) -> None:
         delete_path(spark, p)
 
 
-def _staging_name(target: str) -> str:
-    return f"{target}__staging_{uuid.uuid4().hex[:12]}"
+def staging_name(target: str, attempt: str) -> str:
+    return f"{target}__staging_{attempt}"
+
+
+def new_attempt() -> str:
+    """A name for one run of a job, by which what it creates can be told from anything else."""
+    return uuid.uuid4().hex[:12]
+
+
+def _marker(location: str, attempt: str) -> str:
+    return f"{location.rstrip('/')}/_created_by_{attempt}"
+
+
+def mark_path(spark: SparkSession, location: str, attempt: str) -> None:
+    """Create ``location`` with a hidden file that names the attempt that made it."""
+    fs, p = _hadoop_path(spark, _marker(location, attempt))
+    fs.create(p, False).close()
+
+
+def is_marked(spark: SparkSession, location: str, attempt: str) -> bool:
+    return path_exists(spark, _marker(location, attempt))
+
+
+def unmark_path(spark: SparkSession, location: str, attempt: str) -> None:
+    delete_path(spark, _marker(location, attempt))
 
 
 # ----- the shared sequence -----
@@ -136,28 +168,31 @@ def _publish(
     after_write: Callable[[str], None] | None = None,
     on_staging: Callable[[str], None] | None = None,
     rebalance: bool = False,
+    attempt: str | None = None,
 ) -> MigrationReport:
-    staging = _staging_name(target)
+    staging = staging_name(target, attempt or new_attempt())
     created_tables: list[str] = []
     created_paths: list[str] = []
     try:
+        created_paths.append(location)
+        if attempt is not None:
+            mark_path(spark, location, attempt)
         create_parquet_table(spark, staging, definition, location)
         created_tables.append(staging)
-        created_paths.append(location)
         if on_staging is not None:
             on_staging(staging)
         cols = write_columns or [c.name for c in definition.columns]
         obs = Observation(f"migrate_{uuid.uuid4().hex[:8]}")
         aggs = checksum_aggregates(source_df.select(*[F.col(f"`{c}`") for c in cols]), algorithm, cols)
-        observed = source_df.observe(obs, *aggs, *(extra_aggregates or []))
-        out = observed.select(*[F.col(f"`{c}`") for c in cols])
         keys = [k.name for k in definition.partition_keys]
         if rebalance and keys:
             # one shuffle on the partition keys; adaptive execution splits a hot
             # partition over several tasks and merges small ones, so files come out
             # evenly sized instead of one per task and partition
-            out = out.hint("rebalance", *keys)
-        out.write.insertInto(quote_table(staging))
+            source_df = source_df.hint("rebalance", *keys)
+        # observed after the shuffle: a repeated task before it would be counted twice
+        observed = source_df.observe(obs, *aggs, *(extra_aggregates or []))
+        observed.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(quote_table(staging))
         seen = obs.get
         if after_write is not None:
             after_write(staging)
@@ -199,6 +234,7 @@ def migrate_table(
     after_write: Callable[[str], None] | None = None,
     on_staging: Callable[[str], None] | None = None,
     rebalance: bool = False,
+    attempt: str | None = None,
 ) -> MigrationReport:
     """Table job: copy catalog table ``db.table`` to a verified ``<db>.<table>_snappy``.
 
@@ -206,7 +242,9 @@ def migrate_table(
     ``<dest>/<table>_snappy`` (a trailing ``/`` on ``dest`` is ignored). ``after_write``
     runs after the write and before verification, with the staging table's name.
     ``rebalance`` redistributes a partitioned copy by its keys before writing (for
-    sources not already laid out by them).
+    sources not already laid out by them). With an ``attempt`` name, the staging table
+    and a hidden file at the target path carry it, so that a caller can clean up after a
+    run that was stopped; the caller then removes the file (``unmark_path``).
     """
     source = f"{db}.{table}"
     target = target_table(db, table)
@@ -216,7 +254,7 @@ def migrate_table(
     df = scan_table(spark, source)
     return _publish(spark, source=source, source_df=df, definition=definition, target=target,
                     location=location, algorithm=algorithm, after_write=after_write, on_staging=on_staging,
-                    rebalance=rebalance)
+                    rebalance=rebalance, attempt=attempt)
 
 
 def migrate_lzo_files(
@@ -231,6 +269,8 @@ def migrate_lzo_files(
     require_lossless_text: bool = False,
     after_write: Callable[[str], None] | None = None,
     on_staging: Callable[[str], None] | None = None,
+    partitions: int | None = None,
+    attempt: str | None = None,
 ) -> MigrationReport:
     """File job: copy the LZO files under ``input_path`` into a verified ``<db>.<table>_snappy``.
 
@@ -238,7 +278,9 @@ def migrate_lzo_files(
     schema of ``db.table`` (a malformed value fails the job, naming the column);
     partition keys come from ``k=v`` directory names, registered or not. With
     ``require_lossless_text`` the copy must also re-render to the source text's legacy
-    checksum, computed in the same pass as the read.
+    checksum, computed in the same pass as the read. An LZO file is read by one task;
+    ``partitions`` deals the lines of large files out to that many tasks before they are typed.
+    ``attempt`` is as in ``migrate_table``.
     """
     source = f"{db}.{table}"
     target = target_table(db, table)
@@ -250,23 +292,24 @@ def migrate_lzo_files(
     keys = definition.partition_keys
     lines = scan_lzo_text(spark, input_path.rstrip("/") or "/", [k.name for k in keys])
     files = count_input_files(lines)
+    if partitions:
+        lines = lines.repartition(partitions)
     split = lines.select("line", "part_values", split_literal(F.col("line"), delim).alias("__fields"))
+    names = [c.name for c in definition.columns]
+    raw_hash, typed_hash = unused_name("raw_hash", names), unused_name("typed_hash", names)
+    if require_lossless_text:
+        split = split.withColumn(raw_hash, murmur31(raw_row_string(F.col("__fields"))))
     typed = apply_table_schema(split, definition.columns, fields="__fields", part_values="part_values",
-                               mode="strict", keep=["line"])
-    data_cols = [c.name for c in definition.data_columns]
+                               mode="strict", keep=[raw_hash] if require_lossless_text else [])
     extra = []
     if require_lossless_text:
-        typed = typed.select(
-            "*",
-            murmur31(raw_row_string(split_literal(F.col("line"), delim))).alias("__raw_h"),
-            murmur31(row_string(typed, data_cols)).alias("__typed_h"),
-        )
-        extra = [hash_sum(F.col("__raw_h"), "murmur31").alias("raw_sum"),
-                 hash_sum(F.col("__typed_h"), "murmur31").alias("typed_sum")]
+        typed = typed.withColumn(typed_hash, murmur31(row_string(typed, [c.name for c in definition.data_columns])))
+        extra = [hash_sum(F.col(raw_hash), "murmur31").alias("raw_sum"),
+                 hash_sum(F.col(typed_hash), "murmur31").alias("typed_sum")]
     return _publish(spark, source=source, source_df=typed, definition=definition, target=target,
                     location=location, algorithm=algorithm, extra_aggregates=extra,
                     write_columns=[c.name for c in definition.columns], files_read=files,
-                    lossless=require_lossless_text, after_write=after_write, on_staging=on_staging)
+                    lossless=require_lossless_text, after_write=after_write, on_staging=on_staging, attempt=attempt)
 
 
 def migrate_with_rollback(spark: SparkSession, job: str, **kwargs) -> MigrationReport:

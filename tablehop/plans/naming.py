@@ -7,6 +7,8 @@ the same location under one destination (callers must check for that).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,11 @@ def strip_one_slash(c: Column) -> Column:
 
 def target_location(dest: Column, table: Column) -> Column:
     return F.concat(strip_one_slash(dest), F.lit("/"), table, F.lit(TARGET_SUFFIX))
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores added until no column in ``taken`` has it (whatever its case)."""
+    used = {t.lower() for t in taken}
+    while name.lower() in used:
+        name += "_"
+    return name

@@ -36,7 +36,6 @@ from tablehop.operators.typing import (
     typed_texts,
 )
 from tablehop.plans.naming import strip_one_slash, target_location, tidy_name
-from tablehop.session import broadcast_if_small
 from tablehop.sources.export import WarehouseExport
 
 
@@ -73,7 +72,7 @@ def murmur31_hash(spark: SparkSession, export) -> DataFrame:
 
 def _line_delims(exp: WarehouseExport) -> DataFrame:
     t = exp.tables.select("table_id", F.coalesce("field_delim", F.lit(DEFAULT_FIELD_DELIM)).alias("delim"))
-    return exp.lines.join(broadcast_if_small(t), "table_id")
+    return exp.lines.join(t, "table_id")
 
 
 def _all_delims(exp: WarehouseExport) -> list[str]:
@@ -113,7 +112,7 @@ def map_column_types(spark: SparkSession, export) -> DataFrame:
     exp = _export(spark, export)
     text_tables = exp.tables.where("is_text").select("table_id")
     st = spark_type_col(F.col("data_type"))
-    return exp.columns.join(broadcast_if_small(text_tables), "table_id", "left_semi").select(
+    return exp.columns.join(text_tables, "table_id", "left_semi").select(
         "table_id", "position", "col_name", F.col("data_type").alias("hive_type"), st.alias("spark_type"),
         (~st.rlike(r"^(array|map|struct)<")).alias("file_job_ok"),
     )
@@ -157,7 +156,7 @@ def detect_target_collisions(spark: SparkSession, export, dest: str = "/warehous
     ).where(F.col("n_sources") >= 2)
     existing = exp.tables.select(F.concat_ws(".", "db_name", "table_name").alias("existing"))
     taken = text.join(
-        broadcast_if_small(existing),
+        existing,
         F.concat(F.col("src"), F.lit("_snappy")) == F.col("existing"),
         "left_semi",
     ).select(F.lit(None).cast("string").alias("location"), F.lit(1).alias("n_sources"), F.array("src").alias("sources"))
@@ -176,9 +175,7 @@ def plan_target_locations(spark: SparkSession, export) -> DataFrame:
     req = _distinct_requests(exp).select(
         "request_id", "dest", tidy_name(F.col("db_name")).alias("db"), tidy_name(F.col("table_name")).alias("table"),
     )
-    known_tables = broadcast_if_small(
-        exp.tables.select(F.col("db_name").alias("db"), F.col("table_name").alias("table"), F.lit(True).alias("known"))
-    )
+    known_tables = exp.tables.select(F.col("db_name").alias("db"), F.col("table_name").alias("table"), F.lit(True).alias("known"))
     req = req.join(known_tables, ["db", "table"], "left").select(
         "request_id", "db", "table", F.coalesce("known", F.lit(False)).alias("known"), "dest",
     )
@@ -202,10 +199,8 @@ def validate_migration_requests(spark: SparkSession, export) -> DataFrame:
     req = _distinct_requests(exp).select(
         "*", tidy_name(F.col("db_name")).alias("db"), tidy_name(F.col("table_name")).alias("table")
     )
-    tables = broadcast_if_small(
-        exp.tables.select(F.col("db_name").alias("db"), F.col("table_name").alias("table"),
+    tables = exp.tables.select(F.col("db_name").alias("db"), F.col("table_name").alias("table"),
                           "location", "field_delim", F.lit(True).alias("known"))
-    )
     req = req.join(tables, ["db", "table"], "left")
     earlier = Window.partitionBy("db", "table").orderBy("requested_at", "request_id")
     req = req.withColumn("seq", F.row_number().over(earlier))
@@ -233,7 +228,7 @@ def files_changed_after_request(spark: SparkSession, export) -> DataFrame:
     )
     last = req.groupBy("db_name", "table_name").agg(F.max("requested_at").alias("last_request"))
     last = last.join(_names(exp), ["db_name", "table_name"])
-    files = exp.file_job_files().join(broadcast_if_small(last), "table_id")
+    files = exp.file_job_files().join(last, "table_id")
     changed = files.where(F.col("modified_at") > F.col("last_request"))
     return changed.groupBy("db_name", "table_name", "last_request").agg(
         F.count(F.lit(1)).alias("n_files"), F.max("modified_at").alias("last_modified")
@@ -247,7 +242,7 @@ def input_file_report(spark: SparkSession, export) -> DataFrame:
     exp = _export(spark, export)
     lzo = exp.layout.where(F.col("kind") == "lzo").select("table_id", "db_name", "table_name")
     read_ids = exp.file_job_files().select("file_id", F.lit(True).alias("read"))
-    files = exp.files.join(broadcast_if_small(lzo.select("table_id")), "table_id", "left_semi")
+    files = exp.files.join(lzo.select("table_id"), "table_id", "left_semi")
     files = files.join(read_ids, "file_id", "left").join(_file_line_counts(exp), "file_id", "left")
     read = F.coalesce(F.col("read"), F.lit(False))
     n = F.coalesce(F.col("n_lines"), F.lit(0))
@@ -269,9 +264,9 @@ def read_partition_values(spark: SparkSession, export) -> DataFrame:
     """Partition values of each LZO file in a key directory chain, and whether they are registered."""
     exp = _export(spark, export)
     files = exp.file_job_files(("lzo", "text")).join(
-        broadcast_if_small(exp.layout.where("is_text AND n_keys > 0").select("table_id")), "table_id", "left_semi"
+        exp.layout.where("is_text AND n_keys > 0").select("table_id"), "table_id", "left_semi"
     )
-    reg = broadcast_if_small(exp.partitions.select("table_id", F.col("location").alias("part_dir"), F.lit(True).alias("reg")).distinct())
+    reg = exp.partitions.select("table_id", F.col("location").alias("part_dir"), F.lit(True).alias("reg")).distinct()
     return files.join(reg, ["table_id", "part_dir"], "left").select(
         "file_id", "table_id", "part_values", F.coalesce("reg", F.lit(False)).alias("registered")
     )
@@ -281,9 +276,9 @@ def partition_row_counts(spark: SparkSession, export) -> DataFrame:
     """Files and lines per partition directory of each partitioned table, registered or not."""
     exp = _export(spark, export)
     files = exp.file_job_files().join(
-        broadcast_if_small(exp.layout.where("n_keys > 0").select("table_id", "db_name", "table_name")), "table_id"
+        exp.layout.where("n_keys > 0").select("table_id", "db_name", "table_name"), "table_id"
     )
-    reg = broadcast_if_small(exp.partitions.select("table_id", F.col("location").alias("part_dir"), F.lit(True).alias("reg")).distinct())
+    reg = exp.partitions.select("table_id", F.col("location").alias("part_dir"), F.lit(True).alias("reg")).distinct()
     files = files.join(reg, ["table_id", "part_dir"], "left").join(_file_line_counts(exp), "file_id", "left")
     return files.groupBy("db_name", "table_name", "part_dir").agg(
         F.first("part_values").alias("part_values"),
@@ -296,7 +291,7 @@ def partition_row_counts(spark: SparkSession, export) -> DataFrame:
 def partition_registry_drift(spark: SparkSession, export) -> DataFrame:
     """Partition directories with data the catalog lacks, and registered partitions without data."""
     exp = _export(spark, export)
-    parted = broadcast_if_small(exp.layout.where("is_text AND n_keys > 0").select("table_id"))
+    parted = exp.layout.where("is_text AND n_keys > 0").select("table_id")
     dirs = exp.file_job_files().join(parted, "table_id", "left_semi").select("table_id", F.col("part_dir").alias("location")).distinct()
     reg = exp.partitions.join(parted, "table_id", "left_semi").select("table_id", "location").distinct()
     unregistered = dirs.join(reg, ["table_id", "location"], "left_anti").select("table_id", "location", F.lit("unregistered").alias("kind"))
@@ -372,14 +367,14 @@ def parse_error_summary(spark: SparkSession, export) -> DataFrame:
     canonical = by_type(F.col("t"), types, lambda tt: canonical_text(tt, field, "lenient"))
     per_value = values.select("table_id", "pos", is_missing(field).alias("missing"),
                               canonical.alias("canonical"), field.alias("raw"))
+    # every line gives one row per column, so each column's count is the table's number of lines
     counts = per_value.groupBy("table_id", "pos").agg(
-        F.count_if("missing").alias("n_null"),
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("missing").alias("n_null"),
         F.count_if(~F.col("missing") & F.col("canonical").isNull()).alias("n_malformed"),
         F.count_if(~F.col("missing") & F.col("canonical").isNotNull() & (F.col("canonical") != F.col("raw"))).alias("n_noncanonical"),
     )
-    lines = rows.groupBy("table_id").agg(F.count(F.lit(1)).alias("n_lines"))
     cols = _lzo_columns(exp).where(~F.col("data_type").rlike(r"^(array|map|struct)<"))
-    out = cols.join(counts, ["table_id", "pos"], "left").join(lines, "table_id", "left")
+    out = cols.join(counts, ["table_id", "pos"], "left")
     return out.select("db_name", "table_name", "col_name", _zero("n_lines").alias("n_lines"), _zero("n_null").alias("n_null"), _zero("n_malformed").alias("n_malformed"), _zero("n_noncanonical").alias("n_noncanonical"))
 
 
@@ -388,18 +383,17 @@ def quarantine_malformed_lines(spark: SparkSession, export) -> DataFrame:
     exp = _export(spark, export)
     types = [t for t in exp.column_types() if not is_nested(t)]
     rows = _file_job_rows(exp)
-    values = _per_value(rows, "line_id", "table_id", "data_names")
-    field = F.col("field")
-    bad = ~is_missing(field) & by_type(F.col("t"), types, lambda tt: parse_text(tt, field, "lenient").isNull())
-    malformed = values.where(F.coalesce(bad, F.lit(False))).select(
+    # one place per column and one more, of no type, for what lies beyond the last column
+    places = rows.select("line_id", "table_id", "data_names", "fields", "n_columns",
+                         F.posexplode(F.concat("data_types", F.array(F.lit("")))).alias("pos", "t"))
+    beyond, field = F.col("t") == F.lit(""), F.get(F.col("fields"), F.col("pos"))
+    malformed = ~is_missing(field) & by_type(F.col("t"), types, lambda tt: parse_text(tt, field, "lenient").isNull())
+    bad = F.when(beyond, too_many_fields(F.col("fields"), F.col("n_columns"))).otherwise(F.coalesce(malformed, F.lit(False)))
+    return places.where(bad).select(
         "line_id", "table_id", F.get(F.col("data_names"), F.col("pos")).alias("col_name"),
-        F.lit("malformed_value").alias("reason"), field.alias("bad_value"),
-    )
-    extra = rows.where(too_many_fields(F.col("fields"), F.col("n_columns"))).select(
-        "line_id", "table_id", F.lit(None).cast("string").alias("col_name"), F.lit("too_many_fields").alias("reason"),
-        first_extra_field(F.col("fields"), F.col("n_columns")).alias("bad_value"),
+        F.when(beyond, "too_many_fields").otherwise("malformed_value").alias("reason"),
+        F.when(beyond, first_extra_field(F.col("fields"), F.col("n_columns"))).otherwise(field).alias("bad_value"),
     )
-    return malformed.unionByName(extra)
 
 
 def duplicate_row_report(spark: SparkSession, export) -> DataFrame:
@@ -528,7 +522,7 @@ def _per_partition(spark: SparkSession, export, algorithm: str) -> DataFrame:
     lay = exp.layout.where(F.col("is_text") & (F.col("n_keys") > 0))
     if not nested:
         lay = lay.where(~F.col("has_nested"))
-    registered = exp.partitions.join(broadcast_if_small(lay.select("table_id", "key_types")), "table_id").select(
+    registered = exp.partitions.join(lay.select("table_id", "key_types"), "table_id").select(
         "table_id",
         key_texts(
             F.transform("part_values", lambda v: F.when(v != F.lit("__HIVE_DEFAULT_PARTITION__"), v)),

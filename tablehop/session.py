@@ -1,4 +1,4 @@
-"""Session-level helpers: settings the jobs rely on and a size-checked broadcast."""
+"""Session-level helpers: settings the jobs rely on and the shared folder for intermediate data."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Upper bound, in rows, for a side that ``broadcast_if_small`` may broadcast.
-BROADCAST_MAX_ROWS_CONF = "tablehop.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# How many partitions to spread scanned lines over; unset: as the files are split.
+SCAN_PARTITIONS_CONF = "tablehop.scan.partitions"
 
 
 def recommended_conf() -> dict[str, str]:
@@ -25,32 +23,14 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
+def scanned(df: DataFrame) -> DataFrame:
+    """``df`` over as many partitions as ``tablehop.scan.partitions`` asks for, if it is set.
 
-    The bound is checked with a bounded count (each task stops after ``max_rows + 1``
-    rows); beyond it the frame is returned unchanged and the join shuffles, with
-    adaptive execution free to split skewed keys.
+    Per-value typing costs far more than reading. A table kept in a few large files or row
+    groups is read by as few tasks; set this to spread its rows over the cluster first.
     """
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small input stored as one Parquet row group is read by a single task; such an
-    input is redistributed round-robin over the default parallelism. An input that
-    already has that many splits (any large table) is returned unchanged, so big
-    inputs are never reshuffled.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

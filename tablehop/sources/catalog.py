@@ -169,7 +169,7 @@ def table_definition(spark: SparkSession, name: str) -> TableDefinition:
             source_format=HIVE_TEXT, storage=props.get(PROP_STORAGE), delimiter=props.get(PROP_DELIM),
         )
     part_names = {c.name for c in spark.catalog.listColumns(name) if c.isPartition}
-    cols = [ColumnDef(n, t, c, n in part_names) for n, t, c in described]
+    cols = [ColumnDef(n, t, c, n in part_names, typed=True) for n, t, c in described]
     cols = [c for c in cols if not c.is_partition] + [c for c in cols if c.is_partition]
     buckets = re.findall(r"`((?:[^`]|``)*)`", info.get("Bucket Columns", ""))
     nb = info.get("Num Buckets")
@@ -208,7 +208,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def column_ddl(c: ColumnDef) -> str:
-    text = f"{quote_ident(c.name)} {ddl_type(c.type_text)}"
+    text = f"{quote_ident(c.name)} {c.ddl_type}"
     if c.comment:
         text += f" COMMENT {quote_literal(c.comment)}"
     return text

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablehop.functions.hive_types import nested_type_col, normalized_type_col
 from tablehop.functions.text import DEFAULT_FIELD_DELIM
-from tablehop.session import broadcast_if_small, spread
+from tablehop.session import scanned
 
 # Directory value Hive writes for a NULL partition key.
 DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -106,8 +106,7 @@ class WarehouseExport:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Raw lines; spread over the cores when the stored table has few splits."""
-        return spread(self.read("text_lines"))
+        return scanned(self.read("text_lines"))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -147,7 +146,7 @@ class WarehouseExport:
             F.coalesce(F.size("key_names"), F.lit(0)).alias("n_keys"),
         )
         # one row per table, used by every join below: computed once and kept
-        return broadcast_if_small(out.cache())
+        return out.cache()
 
     @cached_property
     def _delimiters(self) -> list[str]:
@@ -221,13 +220,11 @@ class WarehouseExport:
             "file_id", "table_id", "path", "size_bytes", "modified_at",
             F.array().cast("array<string>").alias("part_values"), "part_dir",
         )
-        parts = broadcast_if_small(
-            self.partitions.select(
+        parts = self.partitions.select(
                 "table_id",
                 F.col("location").alias("part_dir"),
                 F.transform("part_values", lambda v: F.when(v != F.lit(DEFAULT_PARTITION_NAME), v)).alias("part_values"),
             )
-        )
         keyed = f.where(F.col("n_keys") > 0).join(parts, ["table_id", "part_dir"]).select(
             "file_id", "table_id", "path", "size_bytes", "modified_at", "part_values", "part_dir",
         )
@@ -235,7 +232,7 @@ class WarehouseExport:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Lines of the given files: table_id, file_id, line_id, byte_offset, path, line, part_values."""
-        sel = broadcast_if_small(files.select("file_id", "path", "part_values"))
+        sel = files.select("file_id", "path", "part_values")
         return self.lines.join(sel, "file_id").select(
             "table_id", "file_id", "line_id", "byte_offset", "path", "line", "part_values",
         )

@@ -2,15 +2,14 @@
 
 Structured Streaming's file source lists ``<dir>/k1=*/.../*.lzo`` as files arrive and
 fills the partition columns from the directory names, so a file that lands late
-still goes to its own partition. Two streaming queries share the source:
+still goes to its own partition. Each micro-batch is read and checked once and gives two outputs:
 
-* the target: lines that strict typing accepts, typed, appended to Snappy Parquet
-  partitioned by the table's keys;
-* the quarantine: rejected lines with the column and reason, appended to their own
-  Parquet table.
+* the target: lines that strict typing accepts, typed, as Snappy Parquet partitioned
+  by the table's keys;
+* the quarantine: the problems of rejected lines, with the column and reason.
 
-Both use Spark's file sink, whose commit log together with the source's checkpoint
-makes every file count exactly once, including after a restart from the checkpoint.
+Below the keys both are partitioned by ``batch_id``. A batch that is repeated after a
+restart replaces its own partitions, so every file counts exactly once.
 """
 
 from __future__ import annotations
@@ -25,23 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablehop.functions.hive_types import ColumnDef
-from tablehop.operators.typing import quarantine_lines
+from tablehop.operators.typing import accepted_rows, mark_problems, rejected_lines
+from tablehop.plans.naming import unused_name
 from tablehop.session import checkpoint_root
 from tablehop.sources.lzo import LZOP_CODEC, glob_escape
 
 
+# Files of any age count as new: one moved in from elsewhere keeps its old modification time.
+# The source remembers the path of every file it has read, about 200 bytes each on the driver.
+MAX_FILE_AGE = "36500d"
+
+
 @dataclass
 class LzoStream:
-    target: StreamingQuery
-    quarantine: StreamingQuery
+    query: StreamingQuery
 
     def process_all_available(self) -> None:
-        self.target.processAllAvailable()
-        self.quarantine.processAllAvailable()
+        self.query.processAllAvailable()
 
     def stop(self) -> None:
-        self.target.stop()
-        self.quarantine.stop()
+        self.query.stop()
 
 
 def read_lzo_stream(spark: SparkSession, location: str, partition_keys: Sequence[str],
@@ -50,6 +52,7 @@ def read_lzo_stream(spark: SparkSession, location: str, partition_keys: Sequence
     schema = ", ".join(["value STRING"] + [f"`{k}` STRING" for k in partition_keys])
     reader = (spark.readStream.format("text").schema(schema)
               .option("io.compression.codecs", LZOP_CODEC)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("basePath", location.rstrip("/")))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -73,7 +76,7 @@ def stream_lzo_to_parquet(
     *,
     max_files_per_trigger: int | None = None,
 ) -> LzoStream:
-    """Start both streaming queries; restart with the same ``checkpoint_path`` to resume.
+    """Start the stream; restart with the same ``checkpoint_path`` to resume.
 
     Without ``checkpoint_path`` the checkpoint lives in the session's shared
     ``spark.checkpoint.dir``, in a folder named after the target, so that a restart of
@@ -84,14 +87,15 @@ def stream_lzo_to_parquet(
         checkpoint_path = os.path.join(checkpoint_root(spark), "lzo-stream", digest)
     keys = [c.name for c in columns if c.is_partition]
     lines = read_lzo_stream(spark, location, keys, max_files_per_trigger)
-    accepted, rejected = quarantine_lines(lines, columns, delimiter, keep=["path"])
-    accepted = accepted.drop("path")
-    target = (accepted.writeStream.format("parquet").option("compression", "snappy")
-              .partitionBy(*keys).option("path", target_path)
-              .option("checkpointLocation", os.path.join(checkpoint_path, "target"))
-              .outputMode("append").start())
-    quarantine = (rejected.writeStream.format("parquet").option("compression", "snappy")
-                  .option("path", quarantine_path)
-                  .option("checkpointLocation", os.path.join(checkpoint_path, "quarantine"))
-                  .outputMode("append").start())
-    return LzoStream(target, quarantine)
+
+    batch_column = unused_name("batch_id", [c.name for c in columns])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        marked = mark_problems(batch, columns, delimiter).persist()
+        outputs = ((accepted_rows(marked, columns), keys, target_path), (rejected_lines(marked, "path", "line"), [], quarantine_path))
+        for rows, partition_keys, path in outputs:
+            (rows.withColumn(batch_column, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("compression", "snappy").partitionBy(*partition_keys, batch_column).parquet(path))
+        marked.unpersist()
+
+    return LzoStream(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path).start())
