@@ -80,7 +80,7 @@ def _survey(text: Column, window: int) -> Column:
             [pa.array(phrase.astype(np.uint64).view(np.int64)), pa.array(first.astype(np.int32)), pa.array(windows.astype(np.int32))],
             ["phrase", "first", "windows"])
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.ListArray.from_arrays(pa.array(ends), spans)],
+            [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), spans)],
             ["n_words", "sha256", "spans"])
 
     return survey(text.cast("binary"))
@@ -89,7 +89,7 @@ def _survey(text: Column, window: int) -> Column:
 def _passages(text: Column, spans: Column, window: int) -> Column:
     """The words of each span of windows; windows of a crowded phrase come one by one, filed under all their words."""
 
-    @F.arrow_udf("array<struct<branch:bigint,first:int,digest:binary,passage:binary>>")
+    @F.arrow_udf("array<struct<branch:bigint,first:int,passage:binary>>")
     def passages(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
         for text, spans in zip(texts, wanted):
@@ -99,9 +99,9 @@ def _passages(text: Column, spans: Column, window: int) -> Column:
                 for a, k in [(first + i, 1) for i in range(n)] if alone else [(first, n)]:
                     passage = b" ".join(words[a:a + k + window - 1])
                     branch = np.uint64(xxhash.xxh64_intdigest(passage)).view(np.int64) if alone else s["phrase"]
-                    rows.append({"branch": int(branch), "first": a, "digest": xxhash.xxh3_128_digest(passage), "passage": passage})
+                    rows.append({"branch": int(branch), "first": a, "passage": passage})
             out.append(rows)
-        kind = pa.struct([("branch", pa.int64()), ("first", pa.int32()), ("digest", pa.binary()), ("passage", pa.binary())])
+        kind = pa.struct([("branch", pa.int64()), ("first", pa.int32()), ("passage", pa.binary())])
         return pa.array(out, pa.list_(kind))
 
     return passages(text.cast("binary"), spans)
@@ -135,7 +135,7 @@ def _solve_branches(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                yield from zip(*(batch.column(i).to_pylist() for i in range(4)))
+                yield from zip(*(batch.column(i).to_pylist() for i in range(3)))
 
         digests, found = [], []
 
@@ -145,8 +145,8 @@ def _solve_branches(window: int):
 
         for _, branch in groupby(rows(), key=lambda row: row[0]):
             branch = list(branch)
-            digests.extend(row[1] for row in branch)
-            found.extend(first_holders([row[2] for row in branch], [row[3] for row in branch], window))
+            digests.extend(hashlib.md5(row[1]).digest() for row in branch)
+            found.extend(first_holders([row[1] for row in branch], [row[2] for row in branch], window))
             if len(digests) > 5000:
                 yield out()
                 digests, found = [], []
@@ -187,25 +187,27 @@ def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("rank"),
                         F.xxhash64("text").alias("text_hash"), "text")
     surveyed = checkpointed(
-        texts.withColumn("s", _survey(F.col("text"), window)).select("doc_id", "rank", "text_hash", "s.*"))
-    spans = surveyed.select("rank", "text_hash", F.inline("spans"))
+        texts.withColumn("s", _survey(F.col("text"), window))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "rank", "text_hash", "s.*"))
+    spans = surveyed.select("row", "rank", F.inline("spans"))
     shared = (spans.groupBy("phrase").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count("*").alias("n"))
               .where("low < high").select("phrase", (F.col("n") > most_per_group).alias("crowded")))
-    wanted = (spans.join(shared, "phrase").groupBy("rank", "text_hash")
+    wanted = (spans.drop("rank").join(shared, "phrase").groupBy("row")
               .agg(F.collect_list(F.struct("phrase", "first", "windows", "crowded")).alias("spans")))
+    wanted = wanted.join(surveyed.select("row", "rank", "text_hash"), "row").drop("row").dropDuplicates(["rank", "text_hash"])
     followed = texts.drop("doc_id").join(wanted, ["rank", "text_hash"])
     places = followed.select("rank", "text_hash", F.explode(_passages(F.col("text"), F.col("spans"), window)).alias("p"))
     places = places.select("rank", "text_hash", "p.*")
-    branches = places.groupBy("branch", "digest", "passage").agg(F.min("rank").alias("holder"))
+    branches = places.groupBy("branch", "passage").agg(F.min("rank").alias("holder"))
     solved = (branches.repartition("branch").sortWithinPartitions("branch")
-              .mapInArrow(_solve_branches(window), "digest binary, holders array<long>").distinct())
-    repeats = (places.select("rank", "text_hash", "first", "digest").join(solved, "digest")
+              .mapInArrow(_solve_branches(window), "digest binary, holders array<long>"))
+    repeats = (places.select("rank", "text_hash", "first", F.unhex(F.md5("passage")).alias("digest")).join(solved, "digest")
                .where(F.array_min("holders") < F.col("rank")).groupBy("rank", "text_hash")
                .agg(F.collect_list(F.struct("first", "holders")).alias("repeats")))
     cut = (followed.drop("spans").join(repeats, ["rank", "text_hash"])
            .withColumn("c", _without_repeats(F.col("text"), F.col("rank"), F.col("repeats"), window))
            .select("rank", "text_hash", "c.*"))
-    return surveyed.drop("spans"), cut
+    return surveyed.drop("row", "spans"), cut
 
 
 def repeated_passages(docs: DataFrame, window: int = 50, most_per_group: int = 50_000) -> DataFrame:
