@@ -9,8 +9,11 @@ also for edits that only move text around.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +84,35 @@ def fingerprint(text: Column) -> Column:
     return fingerprints(text)
 
 
+def _packed(text: Column) -> Column:
+    """Length, fingerprint and compressed form of each text: what has to travel to the text's neighbour."""
+
+    @F.arrow_udf("struct<n_chars:bigint,fingerprint:binary,packed:binary>")
+    def pack(texts: pa.Array) -> pa.Array:
+        rows = [(len(t), bytes.fromhex(order_minhash(t)), zstandard.compress(t.encode())) for t in (x.as_py() or "" for x in texts)]
+        kinds = {"n_chars": pa.int64(), "fingerprint": pa.binary(), "packed": pa.binary()}
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], list(kinds))
+
+    return pack(text)
+
+
+def _edited(packed: Column, following: Column) -> Column:
+    """Digest and fingerprint of each text with its second half replaced by the start of the following one."""
+
+    @F.arrow_udf("struct<edited_sha256:string,edited_fingerprint:string>")
+    def edit(texts: pa.Array, following: pa.Array) -> pa.Array:
+        digests, prints = [], []
+        for text, after in zip(texts, following):
+            text, after = (zstandard.decompress(x.as_py()).decode() for x in (text, after))
+            half = len(text) // 2
+            edited = text[:len(text) - half] + after[:half]
+            digests.append(hashlib.sha256(edited.encode()).hexdigest())
+            prints.append(order_minhash(edited))
+        return pa.StructArray.from_arrays([pa.array(digests, pa.string()), pa.array(prints, pa.string())], ["edited_sha256", "edited_fingerprint"])
+
+    return edit(packed, following)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of places in which two fingerprints agree, from 0 to 1."""
 
@@ -92,12 +124,12 @@ def likeness(a: Column, b: Column) -> Column:
     return shares(a, b)
 
 
-def with_next(docs: DataFrame, columns: list[str], blocks: int) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], tie: str, blocks: int) -> DataFrame:
     """Add ``next``, the given columns of the row with the next smaller ``doc_id``; the last row gets the first one's.
 
     The ids' quantiles cut the table into blocks of neighbours. The largest row of each
     block is also lent to the block above, whose smallest row it follows. A null id comes
-    last, and rows with equal ids are ordered by their text.
+    last, and rows with equal ids are ordered by the column ``tie``.
     """
     docs = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     quantiles = F.percentile_approx("place", [(i + 1) / blocks for i in range(blocks)], 20 * blocks)
@@ -112,7 +144,7 @@ def with_next(docs: DataFrame, columns: list[str], blocks: int) -> DataFrame:
                         pa.list_(pa.struct([("block", pa.int32()), ("lent", pa.bool_())])))
 
     rows = docs.withColumn("home", F.explode(homes("place"))).select("*", "home.*").drop("home")
-    order = Window.partitionBy("block").orderBy("lent", F.desc("place"), "text")
+    order = Window.partitionBy("block").orderBy("lent", F.desc("place"), tie)
     return rows.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not lent").drop("place", "block", "lent")
 
 
@@ -125,14 +157,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     near_next``: how alike the fingerprint is to the edited text's and to the next document's.
     """
     blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("fingerprint", fingerprint(F.col("text")))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
-    pairs = (with_next(texts, ["text", "fingerprint"], blocks)
-             .select("doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint",
-                     F.col("next.fingerprint").alias("next_fingerprint"), edited.alias("edited"))
-             .withColumn("edited_fingerprint", fingerprint(F.col("edited"))))
-    return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+    texts = docs.select("doc_id", _packed(F.col("text")).alias("t")).select("doc_id", "t.*")
+    pairs = with_next(texts, ["fingerprint", "packed"], "packed", blocks).withColumn("e", _edited(F.col("packed"), F.col("next.packed")))
+    pairs = pairs.select("doc_id", "n_chars", "e.*", F.lower(F.hex("fingerprint")).alias("fingerprint"),
+                         F.lower(F.hex("next.fingerprint")).alias("next_fingerprint"))
+    return pairs.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
