@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablehop.plans.naming import unused_name
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -136,8 +138,8 @@ def training_windows(docs: DataFrame, most_documents: int, per_document: int) ->
     return languages, np.concatenate(windows), labels
 
 
-def identify(docs: DataFrame, held_out: Column, most_documents: int = 4000, per_document: int = 4) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its probability) to every row of ``docs``, from ``text`` alone.
+def with_language(docs: DataFrame, held_out: Column, name: str, most_documents: int = 4000, per_document: int = 4) -> DataFrame:
+    """Add a column ``name`` with ``lang_pred`` and ``score`` (its probability) to every row of ``docs``, from ``text`` alone.
 
     The network learns from rows with a language in ``lang`` where ``held_out`` is false:
     a sample of about ``most_documents`` of them, ``per_document`` windows each. Every
@@ -146,7 +148,7 @@ def identify(docs: DataFrame, held_out: Column, most_documents: int = 4000, per_
     """
     languages, windows, labels = training_windows(docs.where(~F.coalesce(held_out, F.lit(True))), most_documents, per_document)
     if not languages:
-        return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+        return docs.withColumn(name, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")))
     network = docs.sparkSession.sparkContext.broadcast(train(languages, windows, labels))
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
@@ -167,14 +169,20 @@ def identify(docs: DataFrame, held_out: Column, most_documents: int = 4000, per_
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     has_letter = F.col("text").rlike(r"\p{L}")
-    found = docs.withColumn("_found", classify(F.when(has_letter, F.col("text").cast("binary"))))
-    return found.select(*[found[c] for c in docs.columns], "_found.*")
+    return docs.withColumn(name, classify(F.when(has_letter, F.col("text").cast("binary"))))
+
+
+def identify(docs: DataFrame, held_out: Column) -> DataFrame:
+    """``docs`` with the columns ``lang_pred`` and ``score`` of ``with_language``, which replace any of these names."""
+    name = unused_name("found", docs.columns)
+    return with_language(docs, held_out, name).select(*[c for c in docs.columns if c not in ("lang_pred", "score")], f"{name}.*")
 
 
 def drop_unidentified(docs: DataFrame, held_out: Column) -> DataFrame:
     """``docs`` without the rows in which no language was found; a missing ``lang`` takes the predicted one."""
-    found = identify(docs.select(*docs.columns), held_out).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    name = unused_name("found", docs.columns)
+    found = with_language(docs, held_out, name).where(F.col(f"{name}.lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).drop(name)
 
 
 def identified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_0
     cut = (cut.where("n_removed > 0").select("rank", "text_hash", F.col("kept").cast("string").alias("kept_text"))
            .dropDuplicates(["rank", "text_hash"]))
     keys = [F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)) == cut["rank"], F.xxhash64(docs["text"]) == cut["text_hash"]]
-    joined = docs.join(cut, keys, "left").where("kept_text is null or kept_text != ''")
+    joined = docs.join(cut, keys, "left").where(cut["kept_text"].isNull() | (cut["kept_text"] != ""))
     text = F.coalesce(cut["kept_text"], docs["text"]).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 

@@ -43,13 +43,14 @@ def test_odd_rows_get_a_defined_result(spark):
     rows = [(i, (german if i % 2 else english) * (i % 9 + 1), "de" if i % 2 else "en", 0.5) for i in range(60)]
     rows += [(100, None, "de", 1.0), (101, "", "en", 1.0), (102, "123 !? \U0001f600", None, 1.0), (103, german * 3000, None, 1.0),
              (None, english, None, 1.0), (7, german, "de", 1.0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double").drop("score").withColumn("_x", F.lit(1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double").withColumns({"found": F.lit(1), "lang_pred": F.lit("xx")})
     found = language.identify(docs, F.col("doc_id") % 5 == 0)
     got = [(r["doc_id"], r["lang_pred"]) for r in found.collect()]
     assert len(got) == len(rows)
     assert {i: p for i, p in got if i is None or i > 99} == {100: "und", 101: "und", 102: "und", 103: "de", None: "en"}
     kept = language.drop_unidentified(docs, F.col("doc_id") % 5 == 0)
-    assert kept.columns == docs.columns and kept.count() == len(rows) - 3 and kept.where("lang is null").count() == 0
+    assert kept.columns == docs.columns and {(r["lang_pred"], r["found"]) for r in kept.collect()} == {("xx", 1)}
+    assert kept.count() == len(rows) - 3 and kept.where("lang is null").count() == 0
 
 
 def test_nothing_to_learn(spark):

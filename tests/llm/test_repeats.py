@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablehop.llm import repeats
 
@@ -55,7 +56,7 @@ def test_same_words_go_as_by_definition(spark, window, most):
 
 def test_cut_texts_replace_the_old_ones_and_nothing_else_changes(spark):
     docs = made_up_docs()
-    frame = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(docs)], "doc_id long, text string, rank int")
+    frame = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(docs)], "doc_id long, text string, rank int").withColumn("kept_text", F.lit(""))
     got = {r["doc_id"]: r for r in repeats.remove_repeats(frame).collect()}
     want = {i: (n, m, sha) for i, n, m, sha in plain_removal(docs, 50)}
     for n, (i, text) in enumerate(docs):
