@@ -24,6 +24,7 @@ EQUIVALENT = {
 
 # Words that open a notice without changing what it says.
 OPENINGS = r"^(?:(?:this|the) (?:work|software|file|project|document|text|code) is |(?:this|the) )"
+COPYRIGHT_LINE = r"^\W*(?:copyright\b|\(c\)|©)"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -66,18 +67,26 @@ KNOWN_NOTICES = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The text in lower case, without copyright lines and punctuation, in one spelling, words set apart by one space."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    words = "|".join(sorted(EQUIVALENT, key=len, reverse=True))
-    respelled = reduce(lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1]), EQUIVALENT.items(), plain)
-    plain = F.when(plain.rlike(rf"\b(?:{words})\b"), respelled).otherwise(plain)
-    return F.regexp_replace(plain, OPENINGS, "")
+def plain_lines(text: Column) -> Column:
+    """The text's lines in lower case, words set apart by one space; copyright lines are empty."""
+    return F.transform(F.split(F.lower(text), r"\R"), lambda line: F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(
+        F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))))
+
+
+def respelled(plain: Column) -> Column:
+    """A plain line or text in one spelling, without opening words."""
+    spaced = F.concat(F.lit(" "), plain, F.lit(" "))
+    changed = reduce(lambda t, pair: F.regexp_replace(t, f"(?<= ){pair[0]}(?= )", pair[1]), EQUIVALENT.items(), spaced)
+    return F.regexp_replace(F.when(spaced.rlike(f" (?:{'|'.join(EQUIVALENT)}) "), F.trim(changed)).otherwise(plain), OPENINGS, "")
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def whole(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+
+
+def canonical(text: Column) -> Column:
+    """The form in which texts are compared: see the module's description."""
+    return respelled(whole(plain_lines(text)))
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -94,12 +103,14 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     inside a sentence is no match. Where known texts agree, the first licence by name counts.
     ``known`` must be small enough to send to every task; null and empty texts match nothing.
     """
-    licenses = (known.where("license is not null").select(digest(F.col("text")).alias("digest"), "license")
-                .where(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.min("license").alias("license")))
+    licenses = (known.select("license", canonical(F.col("text")).alias("form")).where("license is not null and form != ''")
+                .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license")))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    whole = texts.select("doc_id", "text_hash", F.col("text").alias("part"), F.lit(True).alias("entire"))
-    lines = texts.select("doc_id", "text_hash", F.explode(F.split("text", r"\R")).alias("part"), F.lit(False).alias("entire"))
-    found = (whole.unionByName(lines).withColumn("digest", digest(F.col("part"))).join(F.broadcast(licenses), "digest")
+    lines = texts.select("doc_id", "text_hash", plain_lines(F.col("text")).alias("lines"))
+    parts = F.concat(F.array(F.struct(whole(F.col("lines")).alias("part"), F.lit(True).alias("entire"))),
+                     F.transform("lines", lambda line: F.struct(line.alias("part"), F.lit(False).alias("entire"))))
+    found = (lines.select("doc_id", "text_hash", F.inline_outer(parts)).where("part != ''")
+             .withColumn("digest", F.coalesce(F.sha2(respelled(F.col("part")), 256), F.lit(""))).join(F.broadcast(licenses), "digest")
              .groupBy("doc_id", "text_hash")
              .agg(F.min(F.when(F.col("entire"), F.col("license"))).alias("license"),
                   F.array_sort(F.collect_set(F.when(~F.col("entire"), F.col("license")))).alias("notices")))
