@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablehop.plans.reports import quarantine_malformed_lines, typed_lines
@@ -12,6 +13,8 @@ from tablehop.session import checkpoint_root
 from tablehop.sinks.parquet import write_snappy_parquet
 from tablehop.sources.export import WarehouseExport
 
+TABLES_AT_ONCE = 8
+
 
 def set_malformed_lines_aside(spark: SparkSession, export: WarehouseExport | str, folder: str | None = None) -> DataFrame:
     """Write every LZO table's accepted lines, typed, to ``<folder>/<db>.<table>``, and return the rejected ones.
@@ -26,9 +29,14 @@ def set_malformed_lines_aside(spark: SparkSession, export: WarehouseExport | str
     write_snappy_parquet(quarantine_malformed_lines(spark, export), f"{folder}/quarantine")
     problems = spark.read.parquet(f"{folder}/quarantine")
     rejected = problems.select("line_id").distinct()
-    for table in export.layout.where("kind = 'lzo' and not has_nested").select("db_name", "table_name").collect():
+
+    def write_accepted(table: Row) -> None:
         name = f"{table['db_name']}.{table['table_name']}"
         lines = typed_lines(export, name, "lenient", keep=("line_id",))
         accepted = lines.join(rejected.withColumnRenamed("line_id", "rejected_id"), F.col("line_id") == F.col("rejected_id"), "left_anti")
         write_snappy_parquet(accepted.drop("line_id"), f"{folder}/{name}")
+
+    tables = export.layout.where("kind = 'lzo' and not has_nested").select("db_name", "table_name").collect()
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # most tables are too small to keep a cluster busy
+        list(pool.map(write_accepted, tables))
     return problems
