@@ -22,6 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +87,28 @@ def _survey(text: Column, window: int) -> Column:
     return survey(text.cast("binary"))
 
 
-def _passages(text: Column, spans: Column, window: int) -> Column:
+def _squeezed(text: Column) -> Column:
+    """The text compressed, for its way to the node that holds its spans."""
+
+    @F.arrow_udf("binary")
+    def squeeze(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress(t.as_py() or b"") for t in texts], pa.binary())
+
+    return squeeze(text.cast("binary"))
+
+
+def _words(squeezed: pa.Scalar) -> list[bytes]:
+    return zstandard.decompress(squeezed.as_py()).split()
+
+
+def _passages(squeezed: Column, spans: Column, window: int) -> Column:
     """The words of each span of windows; windows of a crowded phrase come one by one, filed under all their words."""
 
     @F.arrow_udf("array<struct<branch:bigint,first:int,passage:binary>>")
     def passages(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
         for text, spans in zip(texts, wanted):
-            words, rows = text.as_py().split(), []
+            words, rows = _words(text), []
             for s in spans.as_py():
                 first, n, alone = s["first"], s["windows"], s["crowded"]
                 for a, k in [(first + i, 1) for i in range(n)] if alone else [(first, n)]:
@@ -104,7 +119,7 @@ def _passages(text: Column, spans: Column, window: int) -> Column:
         kind = pa.struct([("branch", pa.int64()), ("first", pa.int32()), ("passage", pa.binary())])
         return pa.array(out, pa.list_(kind))
 
-    return passages(text.cast("binary"), spans)
+    return passages(squeezed, spans)
 
 
 def first_holders(passages: list[bytes], holders: list[int], window: int) -> list[list[int]]:
@@ -156,14 +171,14 @@ def _solve_branches(window: int):
     return run
 
 
-def _without_repeats(text: Column, doc: Column, repeats: Column, window: int) -> Column:
+def _without_repeats(squeezed: Column, doc: Column, repeats: Column, window: int) -> Column:
     """The text's words outside windows that a smaller document holds: how many go, and the rest joined by spaces."""
 
     @F.arrow_udf("struct<n_removed:bigint,kept:binary>")
     def cut(texts: pa.Array, docs: pa.Array, spans: pa.Array) -> pa.Array:
         removed, kept = [], []
         for text, doc, found in zip(texts, docs.to_pylist(), spans):
-            words = text.as_py().split()
+            words = _words(text)
             change = np.zeros(len(words) + 1, np.int64)
             for span in found.as_py():
                 at = span["first"] + np.flatnonzero(np.array(span["holders"]) < doc)
@@ -174,7 +189,7 @@ def _without_repeats(text: Column, doc: Column, repeats: Column, window: int) ->
             kept.append(b" ".join([w for w, s in zip(words, stays.tolist()) if s]))
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "kept"])
 
-    return cut(text.cast("binary"), doc, repeats)
+    return cut(squeezed, doc, repeats)
 
 
 def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000) -> tuple[DataFrame, DataFrame]:
@@ -195,8 +210,8 @@ def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000
     wanted = (spans.drop("rank").join(shared, "phrase").groupBy("row")
               .agg(F.collect_list(F.struct("phrase", "first", "windows", "crowded")).alias("spans")))
     wanted = wanted.join(surveyed.select("row", "rank", "text_hash"), "row").drop("row").dropDuplicates(["rank", "text_hash"])
-    followed = texts.drop("doc_id").join(wanted, ["rank", "text_hash"])
-    places = followed.select("rank", "text_hash", F.explode(_passages(F.col("text"), F.col("spans"), window)).alias("p"))
+    followed = texts.select("rank", "text_hash", _squeezed(F.col("text")).alias("squeezed")).join(wanted, ["rank", "text_hash"])
+    places = followed.select("rank", "text_hash", F.explode(_passages(F.col("squeezed"), F.col("spans"), window)).alias("p"))
     places = places.select("rank", "text_hash", "p.*")
     branches = places.groupBy("branch", "passage").agg(F.min("rank").alias("holder"))
     solved = (branches.repartition("branch").sortWithinPartitions("branch")
@@ -205,7 +220,7 @@ def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000
                .where(F.array_min("holders") < F.col("rank")).groupBy("rank", "text_hash")
                .agg(F.collect_list(F.struct("first", "holders")).alias("repeats")))
     cut = (followed.drop("spans").join(repeats, ["rank", "text_hash"])
-           .withColumn("c", _without_repeats(F.col("text"), F.col("rank"), F.col("repeats"), window))
+           .withColumn("c", _without_repeats(F.col("squeezed"), F.col("rank"), F.col("repeats"), window))
            .select("rank", "text_hash", "c.*"))
     return surveyed.drop("row", "spans"), cut
 
