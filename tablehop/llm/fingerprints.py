@@ -38,9 +38,13 @@ def numbered_kmers(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kmers = np.zeros(n, np.uint64)
     for i in range(min(K, len(codes))):
         kmers = kmers * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + n]
+    hashes = _mixed(kmers)
     places = np.uint64(2 ** n.bit_length() - 1)
-    ordered = np.sort(_mixed(kmers) & ~places | np.arange(n, dtype=np.uint64))
-    kmers, at = ordered & ~places, ordered & places
+    at = np.sort(hashes & ~places | np.arange(n, dtype=np.uint64)) & places  # faster than a stable argsort
+    kmers = hashes[at]
+    if (kmers[1:] < kmers[:-1]).any():  # different k-mers whose hashes begin alike
+        at = hashes.argsort(kind="stable").astype(np.uint64)
+        kmers = hashes[at]
     index = np.arange(n)
     first = np.maximum.accumulate(np.where(np.concatenate(([True], kmers[1:] != kmers[:-1])), index, 0))
     return kmers, _mixed(kmers + (index - first).astype(np.uint64)), at

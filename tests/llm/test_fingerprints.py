@@ -44,6 +44,13 @@ def test_likeness_falls_with_edits_and_sees_order(spark):
     assert near[4] < 0.8
 
 
+@pytest.mark.parametrize("length", [1030, 2054, 8198])
+def test_one_more_character_keeps_the_likeness(length):
+    text = "".join(chr(c) for c in np.random.default_rng(length).integers(97, 123, length))
+    a, b = fingerprints.order_minhash(text), fingerprints.order_minhash(text + "x")
+    assert sum(a[j:j + 4] == b[j:j + 4] for j in range(0, 256, 4)) > 58
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 40])
 def test_edited_texts_use_the_next_document(spark, partitions):
     rng = np.random.default_rng(2)
