@@ -16,10 +16,12 @@ patterns are then dealt to the pieces by their rank among pieces of equal length
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +38,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level BPE rank file's content, and the ids of added tokens, which are matched in the text as they stand."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
 class TokenEncoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit bytes, remembering the ids of seen words.
 
     The tokenizer never joins a space with the word before it, so a text whose words
     are set apart by one space or line break is the concatenation of its words' ids.
+    Added tokens can stand inside words, so texts that hold one are encoded as a whole.
     """
 
-    def __init__(self, ranks_file: bytes, most_words: int = 400_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most_words: int = 400_000) -> None:
         super().__init__()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        self.encode_text = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+        self.added = list(vocabulary.added)
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.added)
+        self.encode_text = self.encoding.encode_ordinary
         self.most_words = most_words
 
     def ids(self, text: str) -> bytes:
@@ -57,6 +69,8 @@ class TokenEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if " ".join(text.split()) != text.replace("\n", " ") or not text:
             return self.ids(text)
         if len(self) > self.most_words:
@@ -65,9 +79,9 @@ class TokenEncoder(dict):
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
-def tokenized_pieces(text: Column, ranks_file: bytes, capacity: int, end_id: int = 0) -> Column:
+def tokenized_pieces(text: Column, vocabulary: Vocabulary, capacity: int, end_id: int = 0) -> Column:
     """Each text's tokens and an end token, cut into pieces of at most ``capacity``; only the first may be shorter."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks_file)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -208,21 +222,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         whole.select(*columns, (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 
 
-def pack_documents(docs: DataFrame, ranks_file: bytes, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
     """Tokenize every text and pack all of it: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
-    ``ranks_file`` is the content of a byte-level BPE rank file. Token 0 follows each
+    Added tokens of the vocabulary count as one token wherever a text holds them. Token 0 follows each
     document. Documents longer than ``capacity`` are cut into full pieces, of which only
     the first may be shorter. A null text is empty; repeated rows are packed each.
     """
-    pieces = docs.select("doc_id", F.inline(tokenized_pieces(F.col("text"), ranks_file, capacity)))
+    pieces = docs.select("doc_id", F.inline(tokenized_pieces(F.col("text"), vocabulary, capacity)))
     return pack(pieces, capacity)
 
 
-def read_ranks(tokenizer_dir: str | None = None) -> bytes:
-    """The rank file of the byte-level vocabulary in ``tokenizer_dir``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def read_ranks(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The ranks and added tokens of the byte-level vocabulary in ``tokenizer_dir``, by default the one TOKENIZER_DIR names."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as tokenizer:
+        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]})
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,9 +64,7 @@ def test_best_fit_equals_one_piece_at_a_time():
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def odd_texts():
@@ -81,6 +79,11 @@ def test_remembered_words_give_the_tokenizers_ids(tokenizer):
         assert list(array("I", encoder.encode(text))) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_keep_their_id():
+    encoder = packing.TokenEncoder(packing.read_ranks())
+    assert list(array("I", encoder.encode("one<|endoftext|>two"))) == [505, 50256, 11545]
+
+
 def test_every_token_lies_once_in_a_gapless_sequence(spark, tokenizer):
     texts = [*odd_texts(), None, "", "long text " * 700, "long text " * 700, "z" * 3000]
     docs = spark.createDataFrame([(i, t, 5, 7) for i, t in enumerate(texts)], "doc_id long, text string, row int, length int")
