@@ -179,10 +179,15 @@ def identify(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, held_out: Column) -> DataFrame:
-    """``docs`` without the rows in which no language was found; a missing ``lang`` takes the predicted one."""
+    """``docs`` without the rows in which no language was found; a missing ``lang`` takes the predicted one.
+
+    If nothing could be learned, every text with a letter stays, and a missing ``lang`` stays missing.
+    """
     name = unused_name("found", docs.columns)
-    found = with_language(docs, held_out, name).where(F.col(f"{name}.lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).drop(name)
+    predicted = F.col(f"{name}.lang_pred")
+    unjudged = (F.col(f"{name}.score") == 0) & F.col("text").rlike(r"\p{L}")  # a network's score is never 0
+    found = with_language(docs, held_out, name).where((predicted != UNKNOWN) | unjudged)
+    return found.withColumn("lang", F.coalesce("lang", F.nullif(predicted, F.lit(UNKNOWN)))).drop(name)
 
 
 def identified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,8 @@ def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, F.lit(False)).first()["lang_pred"] == "und"
     assert language.identify(docs.limit(0), F.lit(False)).collect() == []
+
+
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(1, "text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language.drop_unidentified(docs, F.lit(False)).collect()] == [(1, "text", None)]
