@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehop.llm.components import connected_components
+from tablehop.plans.naming import unused_name
 from tablehop.session import checkpointed
 
 HASH_SEED = 42
@@ -216,6 +217,16 @@ def near_links(prints: DataFrame, most_per_anchor: int = 200_000) -> DataFrame:
     return links.unionByName(_blocked_links(crowded.select("anchor", "a"), 3, most_per_anchor).select("a", "b"))
 
 
+def _with_groups(prints: DataFrame) -> DataFrame:
+    """Add to rows with ``doc_id`` and ``print`` their group: ``component``, and ``component_id``, its smallest ``doc_id``."""
+    distinct = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    labels = connected_components(near_links(distinct.select("print")))
+    rooted = (distinct.join(labels.withColumnRenamed("node", "print"), "print", "left")
+              .select("print", "first_id", F.coalesce("component", "print").alias("component")))
+    smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(smallest, "component").select("print", "component", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Group near-duplicate documents: ``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -227,24 +238,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     unless all members lack one.
     """
     prints = checkpointed(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("print")))
-    distinct = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(near_links(distinct.select("print")))
-    rooted = (distinct.join(labels.withColumnRenamed("node", "print"), "print", "left")
-              .select("print", "first_id", F.coalesce("component", "print").alias("component")))
-    smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = rooted.join(smallest, "component").select("print", "component_id")
-    return prints.join(by_print, "print").select(
+    return _with_groups(prints).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Repeated rows of that document collapse to one row. Rows without a ``doc_id`` cannot
+    Among different texts with that ``doc_id`` the smallest hash decides. Repeated rows of the
+    document collapse to one row. Rows without a ``doc_id`` cannot
     be named, so they all stay.
     """
-    kept = near_duplicates(docs, shingle_words).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    name = unused_name("text_hash", [*docs.columns, "print", "component", "component_id"])
+    text_hash = F.xxhash64("text").alias(name)
+    prints = checkpointed(docs.select("doc_id", text_hash, simhash(F.col("text"), shingle_words).alias("print")))
+    kept = (_with_groups(prints).where("doc_id is not null").groupBy("component")
+            .agg(F.min(F.struct("doc_id", name)).alias("first")).select("first.*"))
+    named = docs.select("*", text_hash).join(kept, ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name])
+    return named.drop(name).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,10 @@ def test_components_of_a_chain_a_star_and_repeats(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_different_texts_with_one_id_each_keep_their_group(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "blue", "green")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, texts[0]), (1, texts[1]), (3, texts[2])])
