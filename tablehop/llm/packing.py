@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -28,20 +29,28 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablehop.session import checkpointed
 
 # The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space of this length overflows the stack of the fast encoder's pattern matcher.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 # A sequence pattern: how many sequences follow it, and (length, how many) of its pieces.
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
 
 
 class Vocabulary(NamedTuple):
-    """A byte-level BPE rank file's content, and the ids of added tokens, which are matched in the text as they stand."""
+    """A byte-level BPE rank file's content, the same vocabulary as a tokenizer file, and the ids of added tokens.
+
+    Added tokens are matched in the text as they stand; without any, their strings are plain text.
+    """
 
     ranks: bytes
+    tokenizer: str
     added: dict[str, int]
 
 
@@ -60,6 +69,13 @@ class TokenEncoder(dict):
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.added)
         self.encode_text = self.encoding.encode_ordinary
         self.most_words = most_words
+        self.vocabulary = vocabulary
+
+    def ids_of_long_space(self, text: str) -> bytes:
+        """Ids of a text with very long white space, by a slower encoder that needs no stack for it."""
+        tokenizer = Tokenizer.from_str(self.vocabulary.tokenizer)
+        tokenizer.encode_special_tokens = not self.added
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         return array("I", self.encode_text(text)).tobytes()
@@ -69,6 +85,8 @@ class TokenEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            return self.ids_of_long_space(text)
         if any(token in text for token in self.added):
             return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         if " ".join(text.split()) != text.replace("\n", " ") or not text:
@@ -234,10 +252,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The ranks and added tokens of the byte-level vocabulary in ``tokenizer_dir``, by default the one TOKENIZER_DIR names."""
+    """The ranks, tokenizer file and added tokens of the byte-level vocabulary in ``tokenizer_dir``, by default the one TOKENIZER_DIR names."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as tokenizer:
-        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]})
+        content = tokenizer.read()
+        return Vocabulary(ranks.read(), content, {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]})
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_added_tokens_keep_their_id():
     assert list(array("I", encoder.encode("one<|endoftext|>two"))) == [505, 50256, 11545]
 
 
+@pytest.mark.parametrize("space", [" " * 1_000_000, "\n" * 1_000_000, "\t" * 1_000_000, " \n\t" * 1_000_000, "\u3000" * 1_000_000])
+def test_very_long_white_space(tokenizer, space):
+    encoder = packing.TokenEncoder(packing.read_ranks())
+    for text in (space, f"one{space}two <|endoftext|>"):
+        assert list(array("I", encoder.encode(text))) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_lies_once_in_a_gapless_sequence(spark, tokenizer):
     texts = [*odd_texts(), None, "", "long text " * 700, "long text " * 700, "z" * 3000]
     docs = spark.createDataFrame([(i, t, 5, 7) for i, t in enumerate(texts)], "doc_id long, text string, row int, length int")
