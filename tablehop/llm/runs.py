@@ -176,6 +176,8 @@ def find_runs(words: np.ndarray, doc: np.ndarray, repeats: int = 4, shortest: in
     """All runs in the words (as hashes) of several documents: start, end and smallest period, ordered by start, then end."""
     if repeats < 3:
         raise ValueError("a run must repeat its words three times or more")
+    if not len(words):
+        return (np.zeros(0, np.int64),) * 3
     repeated, joined = grammar(words, doc, repeats - 1)
     stretches = Stretches(words)
     _, first, which = np.unique(repeated.name, return_index=True, return_inverse=True)
