@@ -21,15 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehop.llm.packing import TokenEncoder, Vocabulary, read_ranks
 from tablehop.session import checkpointed, written
 
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
-ALIGNED = "n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,links:array<struct<a:int,b:int,n:int>>"
-SLICE_BYTES = 1 << 22
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<struct<a: int, b: int, n: int>>"
+SLICE_BYTES = 1 << 20
+MOST_WORDS = 100_000  # remembered by each tokenizer
 
 
 class PieceEncoder(dict):
@@ -41,7 +42,7 @@ class PieceEncoder(dict):
 
     words = re.compile(r" *[^ \n]+| *\n| +")
 
-    def __init__(self, model: bytes, most_words: int = 400_000) -> None:
+    def __init__(self, model: bytes, most_words: int = MOST_WORDS) -> None:
         super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
@@ -122,19 +123,26 @@ def align(a_tokens: list[bytes], b_tokens: list[bytes], a_lengths: pa.Array, b_l
         ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
 
 
-def aligned_tokens(text: Column, vocabulary: Vocabulary, model: bytes) -> Column:
-    """Tokenize each text, with a space before it, in both ways and align the tokens; see ``align``."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast((vocabulary._replace(added={}), model))
+def aligned_tokens(docs: DataFrame, vocabulary: Vocabulary, model: bytes) -> DataFrame:
+    """Tokenize the texts of ``doc_id, text`` rows, each with a space before it, in both ways and align the tokens.
 
-    @F.arrow_udf(f"struct<{ALIGNED}>")
-    def aligned(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    The result has the columns of ``align`` next to ``doc_id``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary._replace(added={}), model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
-        a_encoder, b_encoder = TokenEncoder(vocabulary), PieceEncoder(model)
+        a_encoder, b_encoder = TokenEncoder(vocabulary, MOST_WORDS), PieceEncoder(model)
         a_lengths = pa.array([len(a_encoder.encoding.decode_single_token_bytes(i)) for i in range(a_encoder.encoding.n_vocab)])
         b_lengths = pa.array([len(b) for b in b_encoder.bytes_of])
-        for batch in texts:
-            done, a, b, size = [], [], [], 0
-            for text in batch:
+
+        def out(ids: pa.Array, a: list[bytes], b: list[bytes]) -> pa.RecordBatch:
+            found = align(a, b, a_lengths, b_lengths)
+            return pa.RecordBatch.from_arrays([ids, *found.flatten()], ["doc_id", *(field.name for field in found.type)])
+
+        for batch in batches:
+            first, a, b, size = 0, [], [], 0
+            for text in batch.column(1):
                 text = text.as_py() or ""
                 ids, spelt = b_encoder.encode(" " + text) if text else (b"", b"")
                 same = text and spelt == b" " + text.encode()
@@ -143,12 +151,13 @@ def aligned_tokens(text: Column, vocabulary: Vocabulary, model: bytes) -> Column
                 b.append(ids if same else b"")
                 size += len(spelt)
                 if size > SLICE_BYTES:
-                    done.append(align(a, b, a_lengths, b_lengths))
-                    a, b, size = [], [], 0
-            done.append(align(a, b, a_lengths, b_lengths))
-            yield pa.concat_arrays(done)
+                    yield out(batch.column(0).slice(first, len(a)), a, b)
+                    first, a, b, size = first + len(a), [], [], 0
+            if a:
+                yield out(batch.column(0).slice(first), a, b)
 
-    return aligned(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {ALIGNED}")
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +187,7 @@ def align_documents(docs: DataFrame, vocabulary: Vocabulary, model: bytes, most_
     The counts go to all executors if there are at most ``most_broadcast`` pairs, and are
     joined by shuffling the links otherwise.
     """
-    aligned = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                                  aligned_tokens(F.col("text"), vocabulary, model).alias("t")).select("row", "doc_id", "t.*"))
+    aligned = written(aligned_tokens(docs, vocabulary, model).withColumn("row", F.monotonically_increasing_id()))
     counts = checkpointed(count_links(aligned))
     if counts.count() <= most_broadcast:
         counts = F.broadcast(counts)
