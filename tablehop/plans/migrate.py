@@ -5,14 +5,16 @@ Two jobs share one sequence:
 1. Refuse a target table ``<db>.<table>_snappy`` or a path ``<dest>/<table>_snappy``
    that already exists, before anything is written (so nothing of an earlier run is
    ever touched).
-2. Create the target definition from the source's (columns, comments, keys,
+2. Claim the target path with one exclusive create. Of two runs that overlap, one gets it
+   and the other is refused; only the owner of the claim ever cleans the path up.
+3. Create the target definition from the source's (columns, comments, keys,
    bucketing, table comment) under a unique staging name, at the target path.
-3. Write the source rows into it with ``insertInto`` (partitions are registered and
+4. Write the source rows into it with ``insertInto`` (partitions are registered and
    bucketed files laid out as the definition says), observing the source's row count
    and checksum in the same pass.
-4. Read the staging table back through the catalog, in source column order, and
+5. Read the staging table back through the catalog, in source column order, and
    compare count and checksum.
-5. On a match, rename the staging table to the target. On a mismatch or any error,
+6. On a match, rename the staging table to the target. On a mismatch or any error,
    drop the staging table, delete the path (both created by this run) and re-raise.
    The caller's session stays open.
 
@@ -132,22 +134,44 @@ def new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _marker(location: str, attempt: str) -> str:
-    return f"{location.rstrip('/')}/_created_by_{attempt}"
+def _claim_file(location: str) -> str:
+    return f"{location.rstrip('/')}/_claimed"
 
 
-def mark_path(spark: SparkSession, location: str, attempt: str) -> None:
-    """Create ``location`` with a hidden file that names the attempt that made it."""
-    fs, p = _hadoop_path(spark, _marker(location, attempt))
-    fs.create(p, False).close()
+def claim_path(spark: SparkSession, location: str, attempt: str) -> None:
+    """Take ``location`` for one attempt, or raise ``TargetExistsError`` and leave it as it is.
 
+    The claim is a hidden file that holds the attempt's name. The file system creates it
+    exclusively, so of several runs with one target only one gets it. A run that comes
+    after another has finished finds that run's files next to its own claim.
+    """
+    fs, claim = _hadoop_path(spark, _claim_file(location))
+    try:
+        with_claim = fs.create(claim, False)
+    except Exception as e:
+        raise TargetExistsError(f"another run is writing to {location}") from e
+    with_claim.write(bytearray(attempt.encode("utf-8")))
+    with_claim.close()
+    if len(fs.listStatus(claim.getParent())) > 1:
+        fs.delete(claim, False)
+        raise TargetExistsError(f"target path {location} already exists")
 
-def is_marked(spark: SparkSession, location: str, attempt: str) -> bool:
-    return path_exists(spark, _marker(location, attempt))
+
+def is_claimed_by(spark: SparkSession, location: str, attempt: str) -> bool:
+    fs, claim = _hadoop_path(spark, _claim_file(location))
+    if not fs.exists(claim):
+        return False
+    stream = fs.open(claim)
+    try:
+        return bytes(stream.readAllBytes()) == attempt.encode("utf-8")
+    finally:
+        stream.close()
 
 
-def unmark_path(spark: SparkSession, location: str, attempt: str) -> None:
-    delete_path(spark, _marker(location, attempt))
+def release_path(spark: SparkSession, location: str) -> None:
+    """Give up this run's claim on ``location``; what was written there stays."""
+    fs, claim = _hadoop_path(spark, _claim_file(location))
+    fs.delete(claim, False)
 
 
 # ----- the shared sequence -----
@@ -170,13 +194,14 @@ def _publish(
     rebalance: bool = False,
     attempt: str | None = None,
 ) -> MigrationReport:
-    staging = staging_name(target, attempt or new_attempt())
+    keep_claim = attempt is not None
+    attempt = attempt or new_attempt()
+    staging = staging_name(target, attempt)
     created_tables: list[str] = []
-    created_paths: list[str] = []
+    claim_path(spark, location, attempt)
     try:
-        created_paths.append(location)
-        if attempt is not None:
-            mark_path(spark, location, attempt)
+        if table_exists(spark, target):  # made since the check before the job
+            raise TargetExistsError(f"target table {target} already exists")
         create_parquet_table(spark, staging, definition, location)
         created_tables.append(staging)
         if on_staging is not None:
@@ -212,6 +237,8 @@ def _publish(
             )
         spark.sql(f"ALTER TABLE {quote_table(staging)} RENAME TO {quote_table(target)}")
         created_tables = [target]
+        if not keep_claim:
+            release_path(spark, location)
         return MigrationReport(
             source=source, target=target, location=location,
             source_rows=int(seen["row_count"]), target_rows=int(got["row_count"]),
@@ -220,7 +247,7 @@ def _publish(
             raw_sum=seen.get("raw_sum"), typed_sum=seen.get("typed_sum"),
         )
     except BaseException:
-        rollback(spark, created_tables, created_paths)
+        rollback(spark, created_tables, [location])
         raise
 
 
@@ -243,8 +270,8 @@ def migrate_table(
     runs after the write and before verification, with the staging table's name.
     ``rebalance`` redistributes a partitioned copy by its keys before writing (for
     sources not already laid out by them). With an ``attempt`` name, the staging table
-    and a hidden file at the target path carry it, so that a caller can clean up after a
-    run that was stopped; the caller then removes the file (``unmark_path``).
+    and the claim on the target path carry it, so that a caller can clean up after a
+    run that was stopped; the caller then gives up the claim (``release_path``).
     """
     source = f"{db}.{table}"
     target = target_table(db, table)

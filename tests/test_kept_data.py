@@ -61,7 +61,7 @@ def test_resume_leaves_a_copy_made_by_hand(spark, queue_env, monkeypatch):
     out = Q.run_migration_requests(spark, reqs, progress)
     assert _statuses(out) == {1: "refused", 2: "migrated", 3: "refused", 4: "invalid"}
     assert spark.table("q1.a_snappy").count() == 2
-    assert not [f for f in os.listdir(os.path.join(root, "dest", "b_snappy")) if f.startswith("_created_by")]
+    assert not [f for f in os.listdir(os.path.join(root, "dest", "b_snappy")) if f.startswith("_claimed")]
     times = {r["request_id"]: r for r in Q.request_timeline(spark, progress).collect()}
     assert {i for i, r in times.items() if r["started_at"] is None} == {1, 3, 4} and times[2]["copy_seconds"] > 0
     assert all(r["started_at"] is None or r["started_at"] <= r["finished_at"] for r in times.values())
