@@ -33,6 +33,18 @@ def scanned(df: DataFrame) -> DataFrame:
     return df.repartition(int(wanted)) if wanted else df
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept, so that Spark plans joins by its true size.
+
+    Spark overestimates the size of a filtered or joined table and then shuffles the
+    large side too. With the size known, it broadcasts a table that is small enough. For
+    tables of metadata, which are read several times.
+    """
+    kept = df.cache()
+    kept.count()
+    return kept
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data, set as the context's checkpoint folder.
 

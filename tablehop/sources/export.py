@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablehop.functions.hive_types import nested_type_col, normalized_type_col
 from tablehop.functions.text import DEFAULT_FIELD_DELIM
-from tablehop.session import scanned
+from tablehop.session import scanned, sized
 
 # Directory value Hive writes for a NULL partition key.
 DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -145,8 +145,7 @@ class WarehouseExport:
             F.coalesce(F.size("data_names"), F.lit(0)).alias("n_columns"),
             F.coalesce(F.size("key_names"), F.lit(0)).alias("n_keys"),
         )
-        # one row per table, used by every join below: computed once and kept
-        return out.cache()
+        return sized(out)  # one row per table, used by every join below
 
     @cached_property
     def _delimiters(self) -> list[str]:
@@ -232,7 +231,7 @@ class WarehouseExport:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Lines of the given files: table_id, file_id, line_id, byte_offset, path, line, part_values."""
-        sel = files.select("file_id", "path", "part_values")
+        sel = sized(files.select("file_id", "path", "part_values"))
         return self.lines.join(sel, "file_id").select(
             "table_id", "file_id", "line_id", "byte_offset", "path", "line", "part_values",
         )
