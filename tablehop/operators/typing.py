@@ -67,6 +67,7 @@ def apply_table_schema(
     part_values: str | Column | None = "part_values",
     mode: str = "strict",
     keep: Sequence[str] = (),
+    read_nested: bool = False,
 ) -> DataFrame:
     """Name and type positional ``fields`` by ``columns`` (data columns then partition keys).
 
@@ -74,22 +75,23 @@ def apply_table_schema(
     come from ``part_values`` (directory values in key order). ``mode`` is ``strict``
     (a bad value, also of a partition, or a non-empty extra field fails the job with a
     message naming the column), ``lenient`` (bad values become NULL, extra fields are ignored) or
-    ``serde`` (the table job's text SerDe rules). ``keep`` names input columns to
+    ``serde`` (the table job's text SerDe rules). Collection columns are refused outside ``serde``;
+    with ``read_nested`` they follow its rules in every mode. ``keep`` names input columns to
     carry in front of the typed ones.
     """
     fields_col = F.col(fields) if isinstance(fields, str) else fields
     data = [c for c in columns if not c.is_partition]
     keys = [c for c in columns if c.is_partition]
-    if mode != "serde":
+    if mode != "serde" and not read_nested:
         reject_nested(data)
-    values = [field_value(c.type_text, F.get(fields_col, i), mode) for i, c in enumerate(data)]
+    values = [field_value(c.type_text, F.get(fields_col, i), "serde" if c.nested else mode) for i, c in enumerate(data)]
     if mode == "strict":
         # The checks sit in the projection (not a filter) so that they only ever see
         # rows that reach the output: a filter would be pushed below joins and scans.
         checked = []
         for i, (c, v) in enumerate(zip(data, values)):
             msg = F.concat(F.lit(f"{MALFORMED_PREFIX}{c.name}: '"), F.get(fields_col, i), F.lit("'"))
-            expr = F.when(is_malformed(c.type_text, F.get(fields_col, i)), F.raise_error(msg)).otherwise(v)
+            expr = v if c.nested else F.when(is_malformed(c.type_text, F.get(fields_col, i)), F.raise_error(msg)).otherwise(v)
             if i == 0:
                 extra = F.concat(F.lit(f"{TOO_MANY_FIELDS}: '"), first_extra_field(fields_col, len(data)), F.lit("'"))
                 expr = F.when(too_many_fields(fields_col, len(data)), F.raise_error(extra)).otherwise(expr)
@@ -124,16 +126,23 @@ def type_lines(
     )
 
 
-def mark_problems(lines: DataFrame, columns: Sequence[ColumnDef], delimiter: str, line: str = "line") -> DataFrame:
-    """Add each line's split ``__fields`` and its ``__problems``: what strict typing would reject."""
-    data = [c for c in columns if not c.is_partition]
-    reject_nested(data)
+def mark_problems(lines: DataFrame, columns: Sequence[ColumnDef], delimiter: str, line: str = "line",
+                  part_values: str | None = "part_values") -> DataFrame:
+    """Add each line's split ``__fields`` and its ``__problems``: what strict typing would reject.
+
+    A partition value that does not parse is a problem of every line below its directory.
+    Collection columns are not checked: their SerDe rules turn what they cannot read into NULL.
+    """
+    data, keys = ([c for c in columns if c.is_partition == which] for which in (False, True))
     fields = split_literal(F.col(line), delimiter)
+    values = [(c, F.get(fields, i), is_malformed(c.type_text, F.get(fields, i))) for i, c in enumerate(data) if not c.nested]
+    if part_values is not None:
+        texts = [F.get(F.col(part_values), i) for i in range(len(keys))]
+        values += [(c, t, t.isNotNull() & partition_value(c, t).isNull()) for c, t in zip(keys, texts)]
     problems = F.filter(
         F.array(
-            *[F.struct(F.lit(c.name).alias("col_name"), F.lit("malformed_value").alias("reason"),
-                       F.get(fields, i).alias("bad_value"), is_malformed(c.type_text, F.get(fields, i)).alias("bad"))
-              for i, c in enumerate(data)],
+            *[F.struct(F.lit(c.name).alias("col_name"), F.lit("malformed_value").alias("reason"), text.alias("bad_value"), bad.alias("bad"))
+              for c, text, bad in values],
             F.struct(F.lit(None).cast("string").alias("col_name"), F.lit("too_many_fields").alias("reason"),
                      first_extra_field(fields, len(data)).alias("bad_value"), too_many_fields(fields, len(data)).alias("bad")),
         ),
@@ -146,7 +155,7 @@ def accepted_rows(marked: DataFrame, columns: Sequence[ColumnDef], part_values:
                   keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows of marked lines without problems: ``keep``, then the table's own columns."""
     return apply_table_schema(marked.where(F.size("__problems") == 0), columns, fields="__fields", part_values=part_values,
-                              mode="lenient", keep=keep)
+                              mode="lenient", keep=keep, read_nested=True)
 
 
 def rejected_lines(marked: DataFrame, *keep: str) -> DataFrame:
@@ -166,10 +175,10 @@ def quarantine_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Split lines into (accepted rows typed strictly, rejected lines with their problems).
 
-    A line is rejected when any value is malformed or a non-empty field lies beyond
-    the last column; blank and short lines are accepted.
+    A line is rejected when any value, also of its partition, is malformed or a non-empty field lies
+    beyond the last column; blank and short lines are accepted.
     """
-    marked = mark_problems(lines, columns, delimiter, line)
+    marked = mark_problems(lines, columns, delimiter, line, part_values)
     return accepted_rows(marked, columns, part_values, keep), rejected_lines(marked, *keep, line)
 
 

@@ -8,7 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablehop.plans.reports import quarantine_malformed_lines, typed_lines
+from tablehop.functions.hive_types import ColumnDef
+from tablehop.operators.typing import apply_table_schema
+from tablehop.plans.migrate import delete_path
+from tablehop.plans.reports import quarantine_malformed_lines, with_layout
 from tablehop.session import checkpoint_root
 from tablehop.sinks.parquet import write_snappy_parquet
 from tablehop.sources.export import WarehouseExport
@@ -21,22 +24,37 @@ def set_malformed_lines_aside(spark: SparkSession, export: WarehouseExport | str
 
     The problems of rejected lines are written to ``<folder>/quarantine`` first and returned
     from there, one row per problem. A line with any problem is left out of its table's
-    rows. Tables with nested columns cannot be typed this way and are skipped. Without
-    ``folder``, a new one in the shared checkpoint folder is used.
+    rows. Collection columns follow the text SerDe's rules. Without ``folder``, a new one in the
+    shared checkpoint folder is used.
+
+    The accepted lines of all tables are dealt out by table in one pass; each table is then
+    typed from its own part, which is removed in the end.
     """
     folder = folder or f"{checkpoint_root(spark).rstrip('/')}/quarantine-{uuid.uuid4()}"
     export = WarehouseExport.of(spark, export)
     write_snappy_parquet(quarantine_malformed_lines(spark, export), f"{folder}/quarantine")
     problems = spark.read.parquet(f"{folder}/quarantine")
-    rejected = problems.select("line_id").distinct()
-
-    def write_accepted(table: Row) -> None:
-        name = f"{table['db_name']}.{table['table_name']}"
-        lines = typed_lines(export, name, "lenient", keep=("line_id",))
-        accepted = lines.join(rejected.withColumnRenamed("line_id", "rejected_id"), F.col("line_id") == F.col("rejected_id"), "left_anti")
-        write_snappy_parquet(accepted.drop("line_id"), f"{folder}/{name}")
 
-    tables = export.layout.where("kind = 'lzo' and not has_nested").select("db_name", "table_name").collect()
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # most tables are too small to keep a cluster busy
-        list(pool.map(write_accepted, tables))
+    accepted = with_layout(export, export.file_job_lines()).join(problems.select("line_id").distinct(), "line_id", "left_anti")
+    write_typed_tables(export, accepted, folder)
     return problems
+
+
+def write_typed_tables(export: WarehouseExport, rows: DataFrame, folder: str) -> None:
+    """Type the rows (``table_id, fields, part_values``) of all LZO tables and write each to ``<folder>/<db>.<table>``."""
+    spark = export.spark
+    rows = rows.select("fields", "part_values", "table_id")
+    dealt = f"{checkpoint_root(spark).rstrip('/')}/rows-{uuid.uuid4()}"
+
+    def write_table(table: Row) -> None:
+        data, keys = (list(zip(table[f"{kind}_names"], table[f"{kind}_types"])) for kind in ("data", "key"))
+        columns = [ColumnDef(*c) for c in data] + [ColumnDef(*c, None, True) for c in keys]
+        own = spark.read.schema(rows.schema).parquet(dealt).where(F.col("table_id") == table["table_id"])
+        write_snappy_parquet(apply_table_schema(own, columns, mode="lenient", read_nested=True), f"{folder}/{table['db_name']}.{table['table_name']}")
+
+    try:
+        rows.write.partitionBy("table_id").parquet(dealt)
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # most tables are too small to keep a cluster busy
+            list(pool.map(write_table, export.layout.where("kind = 'lzo'").collect()))
+    finally:
+        delete_path(spark, dealt)

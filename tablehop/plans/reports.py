@@ -43,7 +43,7 @@ def _export(spark: SparkSession, export) -> WarehouseExport:
     return WarehouseExport.of(spark, export)
 
 
-def _with_layout(exp: WarehouseExport, lines: DataFrame) -> DataFrame:
+def with_layout(exp: WarehouseExport, lines: DataFrame) -> DataFrame:
     """Attach table metadata and the split fields to each line."""
     lay = exp.layout.select(
         "table_id", "db_name", "table_name", "delimiter", "data_names", "data_types",
@@ -302,7 +302,7 @@ def partition_registry_drift(spark: SparkSession, export) -> DataFrame:
 # ---------------------------------------------------------------- value profiles
 
 def _file_job_rows(exp: WarehouseExport) -> DataFrame:
-    return _with_layout(exp, exp.file_job_lines())
+    return with_layout(exp, exp.file_job_lines())
 
 
 def field_count_profile(spark: SparkSession, export) -> DataFrame:
@@ -466,7 +466,7 @@ def lossless_text_check(spark: SparkSession, export) -> DataFrame:
 
 
 def _table_job_rows(exp: WarehouseExport) -> DataFrame:
-    return _with_layout(exp, exp.table_job_lines())
+    return with_layout(exp, exp.table_job_lines())
 
 
 def _serde_texts(exp: WarehouseExport, rows: DataFrame, nested: bool = True) -> tuple[Column, Column]:

@@ -97,6 +97,9 @@ def test_accepted_lines_are_written_without_the_rejected_ones(spark, sf001, tmp_
 
     export = WarehouseExport(spark, sf001)
     names = {r["table_id"]: f"{r['db_name']}.{r['table_name']}" for r in export.layout.collect()}
+    nested = export.layout.where("has_nested and kind = 'lzo'").first()
+    written = spark.read.parquet(f"{tmp_path}/{names[nested['table_id']]}")
+    assert written.count() > 0 and {"array", "map"} & {f.dataType.typeName() for f in written.schema}
     for r in bad[:2]:
         name = names[r["table_id"]]
         assert spark.read.parquet(f"{tmp_path}/{name}").count() == typed_lines(export, name, "lenient").count() - r["count"]

@@ -143,6 +143,14 @@ def test_migrate_with_rollback_dispatches_both_jobs(spark, warehouse):
         M.migrate_with_rollback(spark, "other")
 
 
+def test_lines_of_one_large_file_are_typed_by_several_tasks(spark, warehouse):
+    source = os.path.join(warehouse, "big")
+    _write_lzo(spark, source, "p.lzo", [f"{i},v{i}" for i in range(5000)])
+    register_text_table(spark, "db1.big", source, [ColumnDef("id", "int"), ColumnDef("v", "string")], delimiter=",")
+    r = M.migrate_lzo_files(spark, source, os.path.join(warehouse, "out7"), "db1", "big", partitions=4)
+    assert r.files_read == 1 and r.matches and len(spark.table("db1.big_snappy").inputFiles()) == 4  # each task writes one file
+
+
 def test_files_read_per_table(spark, warehouse):
     from tablehop.sources.lzo import scan_lzo_tables
 

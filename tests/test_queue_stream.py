@@ -112,6 +112,20 @@ def test_stream_counts_each_file_once_across_a_restart(spark):
         ("malformed_value", "bad"), ("too_many_fields", "extra")]
 
 
+def test_stream_quarantines_a_malformed_partition_value(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    for directory, line in (("year=2025", "1,x"), ("year=2025x", "2,y"), ("year=__HIVE_DEFAULT_PARTITION__", "3,z")):
+        _write_lzo(spark, os.path.join(landing, directory), "p.lzo", [line])
+    cols = COLS + [ColumnDef("tags", "array<int>"), ColumnDef("year", "int", None, True)]
+    s = stream_lzo_to_parquet(spark, landing, cols, ",", os.path.join(root, "t"), os.path.join(root, "q"), os.path.join(root, "cp"))
+    s.process_all_available()
+    s.stop()
+    target = spark.read.schema("id int, v string, year int").parquet(os.path.join(root, "t"))
+    assert sorted((r["id"], r["year"] or 0) for r in target.collect()) == [(1, 2025), (3, 0)]
+    assert [(r["col_name"], r["bad_value"], r["line"]) for r in spark.read.parquet(os.path.join(root, "q")).collect()] == [("year", "2025x", "2,y")]
+
+
 def test_external_table_over_existing_files_survives_a_drop(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "o'brien", "t")
     df = spark.createDataFrame([(1, "a"), (2, None)], "order int, v string")
