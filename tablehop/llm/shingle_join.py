@@ -30,7 +30,7 @@ from tablehop.session import checkpointed, written
 
 CHUNKS, CHUNK_SIZE = 64, 1 << 14  # counters of shingle frequency: 2**20, in 64 rows
 PARITY_BITS = 1024
-PLACE = "struct<key:bigint,place:int>"
+MOST_KNOWN = 1_000_000
 
 
 def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
@@ -92,26 +92,31 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _survey(text: Column, frequencies: np.ndarray, size: int, percent: int) -> Column:
-    """Each text's number of different shingles, a hash of their set, its parities, and its prefix."""
+    """Each text's number of different shingles, a hash of their set, its parities, and its prefix.
+
+    Only the first of the copies that a task sees has a prefix.
+    """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(frequencies)
 
-    @F.arrow_udf(f"struct<n_shingles:bigint,node:bigint,parities:binary,prefix:array<{PLACE}>>")
+    @F.arrow_udf("struct<n_shingles:bigint,node:bigint,parities:binary,prefix:array<bigint>>")
     def survey(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = shared.value
+        counts, known = shared.value, set()
         for batch in texts:
             sizes, nodes, parities, keys, ends = [], [], [], [], [0]
             for text in batch:
                 found = np.unique(shingle_hashes(text.as_py(), size))
-                n = prefix_length(len(found), percent)
+                node = xxhash.xxh3_64_intdigest(found.tobytes())
+                n = 0 if node in known else prefix_length(len(found), percent)
+                known.add(node)
                 sizes.append(len(found))
-                nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()))
+                nodes.append(node)
                 odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
                 parities.append(np.packbits(odd.astype(np.uint8)).tobytes())
                 keys.append(found[np.argsort(counts[_counter_of(found)], kind="stable")[:n]])
                 ends.append(ends[-1] + n)
-            places = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
-            flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
-            prefix = pa.StructArray.from_arrays([pa.array(flat), pa.array(places.astype(np.int32))], ["key", "place"])
+            if len(known) > MOST_KNOWN:
+                known.clear()
+            prefix = pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(parities, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prefix)], ["n_shingles", "node", "parities", "prefix"])
@@ -268,20 +273,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
 def _surveyed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     frequencies = shingle_frequencies(docs.select(F.col("text").cast("binary")), size)
-    return written(docs.select("doc_id", "text").withColumn("s", _survey(F.col("text"), frequencies, size, percent))
-                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*", _squeezed(F.col("text")).alias("squeezed")))
-
-
-def _links(surveyed: DataFrame, size: int, percent: int, most_per_group: int) -> DataFrame:
-    """Verified links ``a, b`` between set hashes that connect all similar sets."""
-    one_of_copies = surveyed.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")).select("row")
-    sets = surveyed.join(one_of_copies, "row", "left_semi")
-    places = sets.select("row", "node", "n_shingles", F.inline("prefix"))
-    shared = places.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    met = checkpointed(places.join(shared, "key"))
-    involved = surveyed.join(met.select("row").distinct(), "row", "left_semi")
-    texts = checkpointed(involved.select("node", "squeezed"))
-    met = checkpointed(met.drop("row").join(involved.select("node", "parities"), "node"))
+    return written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _survey(F.col("text"), frequencies, size, percent).alias("s"))
+                   .select("doc_id", "text_hash", "s.*"))
+
+
+def _links(docs: DataFrame, surveyed: DataFrame, size: int, percent: int, most_per_group: int) -> DataFrame:
+    """Verified links ``a, b`` between set hashes that connect all similar sets.
+
+    Small tables are written, so that Spark knows their size and can spare the large ones a shuffle.
+    """
+    places = surveyed.select("node", "n_shingles", F.posexplode("prefix").alias("place", "key"))
+    shared = written(places.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key"))
+    met = checkpointed(places.join(shared, "key").distinct())
+    met = met.join(met.groupBy("key").agg(F.count("*").alias("sets")), "key")
+    sets = written(surveyed.join(met.select("node").distinct(), "node", "left_semi").groupBy("node")
+                   .agg(F.min("text_hash").alias("text_hash"), F.any_value("parities").alias("parities")))
+    texts = checkpointed(docs.select(F.xxhash64("text").alias("text_hash"), _squeezed(F.col("text")).alias("squeezed"))
+                         .join(written(sets.select("node", "text_hash")), "text_hash").dropDuplicates(["node"]).select("node", "squeezed"))
+    met = met.join(sets.select("node", "parities"), "node")
     judged = _verified(_candidates(met.withColumn("component", F.col("node")), percent, most_per_group, True), texts, size, percent)
     links = judged.where("linked").select("a", "b")
     if judged.where("NOT linked").isEmpty():
@@ -307,7 +316,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_pe
     compares; the result does not depend on it.
     """
     surveyed = _surveyed(docs, size, percent)
-    labels = connected_components(_links(surveyed, size, percent, most_per_group))
+    labels = connected_components(_links(docs, surveyed, size, percent, most_per_group))
     members = surveyed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     rooted = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
