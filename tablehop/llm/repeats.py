@@ -1,4 +1,4 @@
-"""Removal of long passages that an earlier document already holds, with partitioned suffix trees.
+"""Removal of long passages that an earlier document already holds, by sorted suffixes in groups.
 
 A window is a fixed number of consecutive words. A word goes if it lies in a window whose
 words also start somewhere in a document with a smaller ``doc_id``.
@@ -9,8 +9,8 @@ window. Equal windows hold equal phrases, so they meet in one group, and neighbo
 windows mostly share a phrase, so their overlapping text travels once. Where a phrase is
 too common for one task, the prefix that names the group is lengthened to the whole
 window. Only phrases found in several documents are followed up. Each group then sorts
-its suffixes, which lists the leaves of its suffix tree in order; leaves that agree in
-the whole window hang under one deep node, and that node's smallest document keeps the text.
+its suffixes, cut at the window's length. Equal ones are then neighbours, and the smallest
+document among them keeps the text. No suffix tree is built: nothing beyond the window matters here.
 """
 
 from __future__ import annotations
