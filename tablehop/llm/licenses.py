@@ -1,21 +1,25 @@
 """Licence detection: texts are brought to a canonical form and looked up by digest.
 
 Two texts have the same canonical form if they differ only in case, punctuation, white
-space, copyright lines and equivalent spellings. The known texts are given as a table;
-``KNOWN_NOTICES`` holds common one-line notices and short licences.
+space, a title line, copyright statements and equivalent spellings. The known texts are
+given as a table. The built-in ones are ``KNOWN_NOTICES``, common one-line notices and short
+licences, and the longer licences in the folder ``license_texts``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that mean the same in a licence text: each is replaced by the second form.
 EQUIVALENT = {
+    "neither the names? of [^.]{1,100}? nor the names of its contributors": "neither the name of the holder nor the names of its contributors",
     "acknowledgement": "acknowledgment", "analogue": "analog", "and or": "or", "authorisation": "authorization", "centre": "center",
-    "copyright owner": "copyright holder", "favour": "favor", "fulfil": "fulfill", "initialise": "initialize", "judgement": "judgment",
+    "copyright (?:owners?|holders)": "copyright holder", "regents": "copyright holder", "favour": "favor", "fulfil": "fulfill", "initialise": "initialize", "judgement": "judgment",
     "labelling": "labeling", "licence": "license", "licenced": "licensed", "noncommercial": "non commercial",
     "organisation": "organization", "per cent": "percent", "programme": "program", "sub license": "sublicense", "utilisation": "utilization",
     "whilst": "while", "wilful": "willful", "distributed under": "licensed under", "released under": "licensed under",
@@ -24,7 +28,11 @@ EQUIVALENT = {
 
 # Words that open a notice without changing what it says.
 OPENINGS = r"^(?:(?:this|the) (?:work|software|file|project|document|text|code) is |(?:this|the) )"
-COPYRIGHT_LINE = r"^\W*(?:copyright\b|\(c\)|©)"
+# A copyright statement at the start of a line, up to the line's end or to a sentence that grants something.
+COPYRIGHT = (r"^\W*(?:copyright\s*(?:\(c\)|©|\d{4}|by\b|[\[<{:]|the\b[^.]*\bauthors\b)|©|\(c\)\s*(?:copyright|\d{4}|[\[<{])).*?"
+             r"(?:$|[.;,–-]\s+(?=(?:this|licensed|released|distributed|available|permission|redistribution|published|use of)\b))")
+# A plain first line that only names the licence.
+TITLE = r"^(?!.*\b(?:under|is|this)\b)(?:\S+ ){0,7}licen[sc]e(?: \S+){0,3}$"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -46,9 +54,33 @@ OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY S
 ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
 ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+the documentation and/or other materials provided with the distribution.
+"""
+
+BSD_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 KNOWN_NOTICES = [
     ("MIT", MIT),
     ("ISC", ISC),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", "Licensed under the ISC License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -68,9 +100,9 @@ KNOWN_NOTICES = [
 
 
 def plain_lines(text: Column) -> Column:
-    """The text's lines in lower case, words set apart by one space; copyright lines are empty."""
-    return F.transform(F.split(F.lower(text), r"\R"), lambda line: F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(
-        F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))))
+    """The text's lines in lower case, words set apart by one space, without copyright statements."""
+    return F.transform(F.split(F.lower(text), r"\R"), lambda line: F.regexp_replace(
+        F.trim(F.regexp_replace(F.regexp_replace(line, COPYRIGHT, ""), r"[^\p{L}\p{N}]+", " ")), "^all rights reserved$", ""))
 
 
 def respelled(plain: Column) -> Column:
@@ -81,7 +113,10 @@ def respelled(plain: Column) -> Column:
 
 
 def whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    """Plain lines as one text, without a title before it."""
+    text = F.array_join(F.filter(lines, lambda line: line != ""), "\n")
+    title, rest = F.substring_index(text, "\n", 1), F.regexp_replace(text, r"^[^\n]*\n", "")
+    return F.replace(F.when(title.rlike(TITLE), rest).otherwise(text), F.lit("\n"), F.lit(" "))
 
 
 def canonical(text: Column) -> Column:
@@ -89,9 +124,22 @@ def canonical(text: Column) -> Column:
     return respelled(whole(plain_lines(text)))
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """The built-in licence texts and notices, in the forms in which projects ship them.
+
+    Lists may have bullets for numbers, and the advice on how to apply a licence may be missing after its terms.
+    """
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("license_texts").iterdir()]
+    texts = KNOWN_NOTICES + sorted(stored)
+    bullets = [(name, re.sub(r"(?m)^\d\. ", "* ", text)) for name, text in KNOWN_NOTICES if "\n1. " in text]
+    end = "END OF TERMS AND CONDITIONS"
+    terms = [(name, text.split(end)[0] + tail) for name, text in stored if end in text for tail in ("", end)]
+    return texts + bullets + terms
+
+
 def known_notices(spark: SparkSession) -> DataFrame:
-    """The built-in notices: ``license, text``."""
-    return spark.createDataFrame(KNOWN_NOTICES, "license string, text string")
+    """``known_texts`` as a table: ``license, text``."""
+    return spark.createDataFrame(known_texts(), "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -101,7 +149,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     else null) and ``notices`` (sorted licences of which a line is an entire notice). A
     line is looked up like a text of its own, and so is nothing shorter: a licence's name
     inside a sentence is no match. Where known texts agree, the first licence by name counts.
-    ``known`` must be small enough to send to every task; null and empty texts match nothing.
+    Null and empty texts match nothing.
     """
     licenses = (known.select("license", canonical(F.col("text")).alias("form")).where("license is not null and form != ''")
                 .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license")))
@@ -110,7 +158,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = F.concat(F.array(F.struct(whole(F.col("lines")).alias("part"), F.lit(True).alias("entire"))),
                      F.transform("lines", lambda line: F.struct(line.alias("part"), F.lit(False).alias("entire"))))
     found = (lines.select("doc_id", "text_hash", F.inline_outer(parts)).where("part != ''")
-             .withColumn("digest", F.coalesce(F.sha2(respelled(F.col("part")), 256), F.lit(""))).join(F.broadcast(licenses), "digest")
+             .withColumn("digest", F.coalesce(F.sha2(respelled(F.col("part")), 256), F.lit(""))).join(licenses, "digest")
              .groupBy("doc_id", "text_hash")
              .agg(F.min(F.when(F.col("entire"), F.col("license"))).alias("license"),
                   F.array_sort(F.collect_set(F.when(~F.col("entire"), F.col("license")))).alias("notices")))

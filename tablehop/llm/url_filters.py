@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Over how many groups the captures below one domain are dealt; each list entry is copied to all of them.
+SPREAD = 32
+
 
 def host_of(url: Column) -> Column:
-    """The lower-case host name of a URL without a final dot, or null."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
+    """The lower-case host name of a URL without a final dot, or null; IPv6 addresses keep their brackets."""
+    host = F.regexp_extract(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#@]*\]|[^/?#:@\[]+)", 1)
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
@@ -43,10 +46,13 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``captures`` needs ``url`` and ``fetched_at`` and may have other columns. Captures of
     one host at one moment are judged once. A capture without a readable host or time is not blocked.
+    Most captures may lie below one domain (``com``), so each domain's captures are dealt over ``SPREAD`` groups.
     """
     judged = captures.select(host_of(F.col("url")).alias("_host"), F.col("fetched_at").alias("_at")).dropna().distinct()
-    keys = judged.select("_host", "_at", F.explode(domains_of(F.col("_host"))).alias("domain"))
-    active = (keys.join(validity_intervals(changes), "domain")
+    keys = judged.select("_host", "_at", F.pmod(F.xxhash64("_host", "_at"), F.lit(SPREAD)).alias("_group"),
+                         F.explode(domains_of(F.col("_host"))).alias("domain"))
+    entries = validity_intervals(changes).withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    active = (keys.join(entries, ["domain", "_group"])
               .where("_at >= valid_from and (valid_to is null or _at < valid_to)")
               .groupBy("_host", "_at").agg(F.array_sort(F.collect_set("list")).alias("_lists"), F.array_sort(F.collect_set("domain")).alias("_domains")))
     rows = captures.select(F.struct(*[captures[c] for c in captures.columns]).alias("capture"),

@@ -12,7 +12,8 @@ CHANGES = "list string, domain string, changed_at timestamp, active boolean, not
 
 def test_hosts_and_domains(spark):
     urls = {"http://User:pw@WWW.Example.com:80/a?b#c": "www.example.com", "https://example.com.": "example.com", "no url": None,
-            "": None, None: None, "http://": None, "ftp://a.b/c@d": "a.b", "http://x?y@z": "x"}
+            "": None, None: None, "http://": None, "ftp://a.b/c@d": "a.b", "http://x?y@z": "x",
+            "http://u@[2001:DB8::1]:80/a": "[2001:db8::1]", "http://[::1": None}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filters.host_of(F.col("url")).alias("h")).collect()
     assert {r["url"]: r["h"] for r in rows} == urls
     assert spark.range(1).select(url_filters.domains_of(F.lit("a.b.com"))).first()[0] == ["a.b.com", "b.com", "com"]
@@ -50,3 +51,22 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], CHANGES)
     assert url_filters.filter_captures(captures, none).first()["blocked"] is False
     assert url_filters.filter_captures(captures.limit(0), none).collect() == []
+
+
+def test_captures_below_one_domain_are_spread(spark):
+    # made-up captures: all below com, most of one host
+    n = 20_000
+    url = F.when(F.col("id") % 4 == 0, F.concat(F.lit("http://h"), "id", F.lit(".com/"))).otherwise("http://big.com/")
+    captures = spark.range(n).select(F.col("id").alias("page_id"), url.alias("url"), F.timestamp_add("SECOND", "id", F.lit(DAY)).alias("fetched_at"))
+    changes = spark.createDataFrame([("l", "com", DAY + timedelta(seconds=n // 2), True, "")], CHANGES)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        judged = url_filters.filter_captures(captures, changes)
+        assert judged.where("blocked").count() == n // 2
+        groups = captures.select(F.pmod(F.xxhash64(url_filters.host_of(F.col("url")), "fetched_at"), F.lit(url_filters.SPREAD)).alias("g"))
+        assert max(r["count"] for r in groups.groupBy("g").count().collect()) < 2 * n / url_filters.SPREAD
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
