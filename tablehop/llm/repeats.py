@@ -1,4 +1,4 @@
-"""Removal of long passages that an earlier document already holds, by sorted suffixes in groups.
+"""Removal of long passages that an earlier document already holds, by suffix trees of groups of suffixes.
 
 A window is a fixed number of consecutive words. A word goes if it lies in a window whose
 words also start somewhere in a document with a smaller ``doc_id``.
@@ -8,9 +8,9 @@ group is named by a phrase of a few words: the phrase with the smallest hash wit
 window. Equal windows hold equal phrases, so they meet in one group, and neighbouring
 windows mostly share a phrase, so their overlapping text travels once. Where a phrase is
 too common for one task, the prefix that names the group is lengthened to the whole
-window. Only phrases found in several documents are followed up. Each group then sorts
-its suffixes, cut at the window's length. Equal ones are then neighbours, and the smallest
-document among them keeps the text. No suffix tree is built: nothing beyond the window matters here.
+window. Only phrases found in several documents are followed up. Each group then builds the
+suffix tree of its passages. Its inner nodes at least a window deep are the repeats, and the
+smallest document below such a node keeps the text.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ from tablehop.session import checkpointed
 
 PHRASE_WORDS = 8
 LONGEST_RUN = 64
+TREE_BYTES = 2 << 20
 SPAN = "struct<phrase:bigint,first:int,windows:int>"
 LAST_ID = (1 << 63) - 1
 
@@ -122,51 +124,86 @@ def _passages(squeezed: Column, spans: Column, window: int) -> Column:
     return passages(squeezed, spans)
 
 
-def first_holders(passages: list[bytes], holders: list[int], window: int) -> list[list[int]]:
+def _suffix_ranks(ids: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Ranks of the stretches of 1, 2, 4, ... words that start at each place, until no two suffixes are equal."""
+    ranks, reach = [np.unique(ids, return_inverse=True)[1].astype(np.int32)], 1
+    while reach <= longest:
+        behind = np.full(len(ids), -1, np.int64)
+        behind[:-reach] = ranks[-1][reach:]
+        ranks.append(np.unique(ranks[-1] * np.int64(len(ids) + 1) + behind, return_inverse=True)[1].astype(np.int32))
+        reach *= 2
+    return ranks
+
+
+def _common_words(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many words the suffixes at the places ``a`` and ``b`` share at their start."""
+    shared, last = np.zeros(len(a), np.int64), len(ranks[0]) - 1
+    for level in reversed(range(len(ranks))):
+        same = ranks[level][np.minimum(a + shared, last)] == ranks[level][np.minimum(b + shared, last)]
+        shared[same] += 1 << level
+    return shared
+
+
+def first_holders(passages: list[bytes], holders: list[int], window: int) -> list[np.ndarray]:
     """For every window of every passage, the smallest holder of any passage with that window.
 
-    The sorted suffixes, cut at the window's length, are the leaves of a suffix tree in
-    order; a run of equal ones is the subtree below one node of that depth.
+    The suffix tree of the passages is kept as its leaves in order and the depth at which neighbours part. A node at
+    least a window deep is a repeat that cannot be longer to the right; the leaves below it are where it starts. The
+    highest such nodes have all places of their first window below them.
     """
-    leaves, result = [], []
-    for i, passage in enumerate(passages):
-        words = passage.split(b" ")
-        n = len(words) - window + 1
-        result.append([holders[i]] * n)
-        if len(passages) > 1:
-            starts = np.cumsum([0] + [len(w) + 1 for w in words]).tolist()
-            leaves.extend((passage[starts[r]:starts[r + window] - 1], i, r) for r in range(n))
-    leaves.sort()
-    for _, node in groupby(leaves, key=lambda leaf: leaf[0]):
-        node = list(node)
-        if len(node) > 1:
-            smallest = min(holders[i] for _, i, _ in node)
-            for _, i, r in node:
-                result[i][r] = smallest
-    return result
+    words = pc.split_pattern(pa.array(passages, pa.large_binary()), b" ")
+    sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+    ends = starts + sizes
+    ids = np.zeros(len(owner), np.int64)
+    inside = np.ones(len(owner), bool)
+    inside[ends] = False
+    ids[inside] = words.flatten().dictionary_encode().indices.to_numpy()
+    ids[ends] = len(ids) + np.arange(len(ends))  # each passage ends in a mark of its own
+    smallest = np.array(holders, np.int64)[owner]
+    ranks = _suffix_ranks(ids, int(sizes.max()))
+    leaves = np.empty(len(ids), np.int64)
+    leaves[ranks[-1]] = np.arange(len(ids))
+    leaves = leaves[ends[owner[leaves]] - leaves >= window]
+    depth = _common_words(ranks, leaves[:-1], leaves[1:])
+    deep = np.concatenate(([False], depth >= window, [False])).astype(np.int8)
+    first, last = np.flatnonzero(np.diff(deep) == 1), np.flatnonzero(np.diff(deep) == -1)  # the leaves below each node
+    if len(first):
+        count = last - first + 1
+        node = np.repeat(np.arange(len(first)), count)
+        below = leaves[np.arange(len(node)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
+        begin = np.cumsum(count) - count
+        smallest[below] = np.minimum.reduceat(smallest[below], begin)[node]
+    return [smallest[s:s + n - window + 1] for s, n in zip(starts.tolist(), sizes.tolist())]
 
 
 def _solve_branches(window: int):
+    """Each branch's windows with their first holders. Small branches share a tree: equal windows never lie in two branches."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 yield from zip(*(batch.column(i).to_pylist() for i in range(3)))
 
-        digests, found = [], []
-
-        def out():
+        def solved(passages, holders):
+            found = first_holders(passages, holders, window)
+            ends = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))], ["digest", "holders"])
+                [pa.array([hashlib.md5(p).digest() for p in passages], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["digest", "holders"])
 
+        passages, holders, size = [], [], 0
         for _, branch in groupby(rows(), key=lambda row: row[0]):
-            branch = list(branch)
-            digests.extend(hashlib.md5(row[1]).digest() for row in branch)
-            found.extend(first_holders([row[1] for row in branch], [row[2] for row in branch], window))
-            if len(digests) > 5000:
-                yield out()
-                digests, found = [], []
-        if digests:
-            yield out()
+            if size > TREE_BYTES:
+                yield solved(passages, holders)
+                passages, holders, size = [], [], 0
+            for _, passage, holder in branch:
+                passages.append(passage)
+                holders.append(holder)
+                size += len(passage)
+        if passages:
+            yield solved(passages, holders)
 
     return run
 
@@ -192,12 +229,12 @@ def _without_repeats(squeezed: Column, doc: Column, repeats: Column, window: int
     return cut(squeezed, doc, repeats)
 
 
-def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000) -> tuple[DataFrame, DataFrame]:
+def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 3_000_000) -> tuple[DataFrame, DataFrame]:
     """Two tables: every document's word count and digest, and the shortened texts of those that lose words.
 
     Both are keyed by ``rank`` (the ``doc_id``, with null counted as the largest) and
-    ``text_hash``, so that repeated rows and repeated ids stay apart. A phrase in more than
-    ``most_per_group`` places is split by whole windows; this does not change the result.
+    ``text_hash``, so that repeated rows and repeated ids stay apart. A phrase whose passages have more than
+    ``most_per_group`` words is split by whole windows; this does not change the result.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("rank"),
                         F.xxhash64("text").alias("text_hash"), "text")
@@ -205,7 +242,8 @@ def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000
         texts.withColumn("s", _survey(F.col("text"), window))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "rank", "text_hash", "s.*"))
     spans = surveyed.select("row", "rank", F.inline("spans"))
-    shared = (spans.groupBy("phrase").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count("*").alias("n"))
+    shared = (spans.groupBy("phrase").agg(F.min("rank").alias("low"), F.max("rank").alias("high"),
+                                            F.sum(F.col("windows") + (window - 1)).alias("n"))
               .where("low < high").select("phrase", (F.col("n") > most_per_group).alias("crowded")))
     wanted = (spans.drop("rank").join(shared, "phrase").groupBy("row")
               .agg(F.collect_list(F.struct("phrase", "first", "windows", "crowded")).alias("spans")))
@@ -225,7 +263,7 @@ def find_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000
     return surveyed.drop("row", "spans"), cut
 
 
-def repeated_passages(docs: DataFrame, window: int = 50, most_per_group: int = 50_000) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 50, most_per_group: int = 3_000_000) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_words, n_removed, kept_sha256``.
 
     Words are runs other than ASCII white space, unchanged; a null text has none.
@@ -239,7 +277,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, most_per_group: int = 5
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 50_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, most_per_group: int = 3_000_000) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``.
 
     Texts that lose words keep the rest joined by single spaces, and texts that lose all

@@ -1,5 +1,7 @@
 import hashlib
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -78,3 +80,31 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert repeats.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_very_long_text(spark):
+    long = " ".join(f"q{i % 70_001}" for i in range(300_000))
+    docs = [(1, "x " + " ".join(f"q{i}" for i in range(100, 160))), (2, long), (3, long + " end")]
+    got = repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == plain_removal(docs, 50)
+
+
+def test_a_large_group_of_passages_stays_small():
+    # 25,000 made-up passages of 113 words around one phrase: as many words as one group may have
+    code = """
+import resource, numpy as np
+from tablehop.llm.repeats import first_holders
+rng = np.random.default_rng(1)
+shared = [b"word%d" % i for i in range(113)]
+passages = []
+for i in range(25_000):
+    words = list(shared)
+    words[int(rng.integers(113))] = b"other%d" % i
+    passages.append(b" ".join(words))
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+found = first_holders(passages, list(range(25_000)), 50)
+assert len(found) == 25_000 and all(len(f) == 64 for f in found)
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 500, f"{done.stdout} MB"
