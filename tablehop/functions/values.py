@@ -161,6 +161,28 @@ def value_text(value: Column, data_type: T.DataType | str) -> Column:
     return value.cast("string")
 
 
+def field_text(value: Column, data_type: T.DataType) -> Column:
+    """A typed value as a field of a Hive text line: the way back from ``field_value(..., "serde")``.
+
+    NULL is ``\\N``, also inside arrays and maps; map entries follow the byte order of their
+    keys. Hive separates deeper collections by further control characters, which are not supported.
+    """
+    def element(v: Column, t: T.DataType) -> Column:
+        if isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+            raise ValueError(f"a text line cannot hold {data_type.simpleString()}")
+        return F.coalesce(value_text(v, t), F.lit(NULL_MARKER))
+
+    if isinstance(data_type, T.ArrayType):
+        text = F.array_join(F.transform(value, lambda v: element(v, data_type.elementType)), COLLECTION_DELIM)
+    elif isinstance(data_type, T.MapType):
+        entries = F.transform(F.map_entries(value), lambda e: F.struct(
+            element(e["key"], data_type.keyType).alias("key"), element(e["value"], data_type.valueType).alias("value")))
+        text = F.array_join(F.transform(F.array_sort(entries), lambda e: F.concat(e["key"], F.lit(MAP_KEY_DELIM), e["value"])), COLLECTION_DELIM)
+    else:
+        return element(value, data_type)
+    return F.coalesce(text, F.lit(NULL_MARKER))
+
+
 def canonical_text(type_text: str, field: Column, mode: str = "lenient") -> Column:
     """``value_text`` of ``field_value``: the typed value rendered back to text."""
     return value_text(field_value(type_text, field, mode), spark_type(type_text))

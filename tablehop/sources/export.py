@@ -58,6 +58,33 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def select_file_job_files(files: DataFrame, layout: DataFrame) -> DataFrame:
+    """Of a file listing, also a streaming one, the files that the file job reads for the tables of ``layout``.
+
+    Columns as in ``WarehouseExport.file_job_files``.
+    """
+    f = files.join(layout.select("table_id", "location", "key_names", "n_keys"), "table_id")
+    prefix = F.concat(F.col("location"), F.lit("/"))
+    rel = F.when(F.col("path").startswith(prefix), F.substr(F.col("path"), F.length(prefix) + 1))
+    parts = F.split(rel, "/", -1)
+    dirs = F.slice(parts, 1, F.col("n_keys"))
+    names_match = F.forall(
+        F.zip_with(dirs, F.col("key_names"), lambda p, k: p.startswith(F.concat(k, F.lit("=")))),
+        lambda x: F.coalesce(x, F.lit(False)),
+    )
+    selected = (
+        rel.isNotNull()
+        & F.col("path").endswith(".lzo")
+        & (F.size(parts) == F.col("n_keys") + 1)
+        & names_match
+    )
+    values = F.zip_with(dirs, F.col("key_names"), lambda p, k: unescape_partition_value(F.substr(p, F.length(k) + 2)))
+    return f.where(selected).select(
+        "file_id", "table_id", "path", "size_bytes", "modified_at",
+        values.alias("part_values"), parent_dir(F.col("path")).alias("part_dir"),
+    )
+
+
 class WarehouseExport:
     """Lazily loaded catalog export rooted at ``root`` (one Parquet file per table)."""
 
@@ -178,27 +205,7 @@ class WarehouseExport:
         Columns: file_id, table_id, path, size_bytes, modified_at, part_values,
         part_dir (the directory holding the file).
         """
-        lay = self.layout.where(F.col("kind").isin(*kinds)).select("table_id", "location", "key_names", "n_keys")
-        f = self.files.join(lay, "table_id")
-        prefix = F.concat(F.col("location"), F.lit("/"))
-        rel = F.when(F.col("path").startswith(prefix), F.substr(F.col("path"), F.length(prefix) + 1))
-        parts = F.split(rel, "/", -1)
-        dirs = F.slice(parts, 1, F.col("n_keys"))
-        names_match = F.forall(
-            F.zip_with(dirs, F.col("key_names"), lambda p, k: p.startswith(F.concat(k, F.lit("=")))),
-            lambda x: F.coalesce(x, F.lit(False)),
-        )
-        selected = (
-            rel.isNotNull()
-            & F.col("path").endswith(".lzo")
-            & (F.size(parts) == F.col("n_keys") + 1)
-            & names_match
-        )
-        values = F.zip_with(dirs, F.col("key_names"), lambda p, k: unescape_partition_value(F.substr(p, F.length(k) + 2)))
-        return f.where(selected).select(
-            "file_id", "table_id", "path", "size_bytes", "modified_at",
-            values.alias("part_values"), parent_dir(F.col("path")).alias("part_dir"),
-        )
+        return select_file_job_files(self.files, self.layout.where(F.col("kind").isin(*kinds)))
 
     def table_job_files(self) -> DataFrame:
         """Data files the table job reads through the catalog.
