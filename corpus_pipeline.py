@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that stay, with the
 columns they came with; the last returns the packed token pieces. The result of a stage
-is written as Parquet before the next one reads it.
+is written as Parquet before the next one reads it. Null and empty texts hold no language, so the
+first stage drops them. An empty table gives an empty result; of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehop.llm import decontamination, language, packing, repeats, simhash
+from tablehop.plans.migrate import delete_path
 from tablehop.session import checkpoint_root
 
 
@@ -51,10 +53,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the whole ``documents`` table, each written to the shared checkpoint folder."""
+    """All stages over the whole ``documents`` table, each written to the shared checkpoint folder.
+
+    Once a stage is written, the result of the one before it is removed; the packed pieces stay.
+    """
     folder = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            delete_path(spark, f"{folder}/{before}")
+        before = name
     return docs

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 from itertools import repeat
 
 import ahocorasick
@@ -19,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablehop.session import written
+
 # Digits, lower-case ASCII letters and all bytes of non-ASCII characters make words; the rest separates them.
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 NORMALISED = bytes(b if WORD_BYTES.match(bytes([b])) else 32 for b in bytes(range(256)).lower())
@@ -105,26 +106,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     ``hits`` lists each word inside a benchmark pattern with its start and end in the original text. ``benchmark``
     needs ``item_id`` and ``text``; items without words match nothing, and a null id reads as an
     empty one. The items are sent to every task in blocks of about ``block_bytes`` of
-    text; for more than one block, the documents are read once per block.
+    text. Each further block reads the documents with what was found so far from a written table, so
+    neither texts nor findings are shuffled, and the driver holds one block at a time.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary").alias("text"))
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes) + 1
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
 
-    def searched(block: int) -> DataFrame:
+    def searched(block: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        words = [(r["item"], bytes(r["text"] or b"").translate(NORMALISED).split()) for r in part]
-        return texts.select("doc", _scan(F.col("text"), words, window).alias("s"))
-
-    if blocks == 1:
-        found = searched(0)
-    else:
-        parts = reduce(DataFrame.unionAll, [searched(i) for i in range(blocks)])
-        found = parts.groupBy("doc").agg(
-            F.struct(F.max("s.n_words").alias("n_words"),
-                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("s.hits")))).alias("hits"),
-                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("s.items")))).alias("items")).alias("s"),
-            F.explode(F.sequence(F.lit(1), (F.count("*") / blocks).cast("int"))).alias("copy")).drop("copy")
+        return _scan(F.col("doc")["text"], [(r["item"], bytes(r["text"] or b"").translate(NORMALISED).split()) for r in part], window)
+
+    found = rows.select("doc", searched(0).alias("s"))
+    for block in range(1, blocks):
+        both = written(found).select("doc", "s", searched(block).alias("t"))
+        found = both.select("doc", F.struct(
+            F.col("s.n_words").alias("n_words"),
+            *[F.array_sort(F.array_union(f"s.{c}", f"t.{c}")).alias(c) for c in ("hits", "items")]).alias("s"))
     return found.select("doc", "s.*")
 
 

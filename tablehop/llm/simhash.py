@@ -246,16 +246,16 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
     Among different texts with that ``doc_id`` the smallest hash decides. Repeated rows of the
-    document collapse to one row. Rows without a ``doc_id`` cannot
-    be named, so they all stay.
+    document collapse to one row. A document without a ``doc_id`` stays only if no member of its group has one.
     """
     name = unused_name("text_hash", [*docs.columns, "print", "component", "component_id"])
     text_hash = F.xxhash64("text").alias(name)
     prints = checkpointed(docs.select("doc_id", text_hash, simhash(F.col("text"), shingle_words).alias("print")))
-    kept = (_with_groups(prints).where("doc_id is not null").groupBy("component")
-            .agg(F.min(F.struct("doc_id", name)).alias("first")).select("first.*"))
-    named = docs.select("*", text_hash).join(kept, ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name])
-    return named.drop(name).unionByName(docs.where("doc_id is null"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", name)).alias("first")
+    kept = _with_groups(prints).groupBy("component").agg(first).select("first.doc_id", F.col(f"first.{name}").alias("kept_hash"))
+    rows = docs.select("*", text_hash)
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows[name] == kept["kept_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", name]).drop(name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,3 +34,15 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     ids = packing.TokenEncoder(packing.read_ranks())
     tokens = sum(len(ids.encode(t)) // 4 + 1 for t in left["decontamination"].values())
     assert packed.agg(F.sum("length")).first()[0] == tokens
+
+
+def test_empty_and_repeated_tables_leave_only_the_packed_pieces(spark, tmp_path, monkeypatch):
+    # made-up documents: each row three times, also one without an id
+    monkeypatch.setattr(corpus_pipeline, "checkpoint_root", lambda _: str(tmp_path / "shared"))
+    schema = "doc_id long, text string, lang string"
+    texts = [(1, "der hund und die katze schlafen heute lange"), (2, "wir fahren morgen mit dem zug nach hause"), (None, "ein text ohne nummer bleibt auch nur einmal")]
+    for name, rows, kept in (("none", [], 0), ("thrice", [(i, t, "de") for i, t in texts] * 3, 3)):
+        spark.createDataFrame([(1, "what is the answer")], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        assert corpus_pipeline.run(spark, f"{tmp_path}/{name}").count() == kept
+    assert [[p.name for p in run.iterdir() if not p.name.startswith(".")] for run in (tmp_path / "shared").iterdir()] == [["packing"]] * 2
