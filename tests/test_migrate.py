@@ -160,3 +160,19 @@ def test_files_read_per_table(spark, warehouse):
                                            (3, os.path.join(base, "absent"), [])])
     assert files == {1: 2, 2: 3, 3: 0}
     assert {r["table_id"]: r["count"] for r in lines.groupBy("table_id").count().collect()} == {1: 5, 2: 4}
+
+
+def test_many_files_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"part-{i}.lzo").touch()
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    context.setJobGroup("listing", "listing")
+    try:
+        assert len(scan_lzo_text(spark, str(tmp_path)).inputFiles()) == 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert spark.conf.get(setting) == before
