@@ -277,6 +277,15 @@ def _surveyed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                    .select("doc_id", "text_hash", "s.*"))
 
 
+def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """One compressed text for each set of ``sets`` (``node, text_hash``).
+
+    Copies are dropped by the hash that the texts are joined by, so texts are shuffled once, not again by set.
+    """
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), _squeezed(F.col("text")).alias("squeezed"))
+    return texts.join(sets, "text_hash").dropDuplicates(["text_hash", "node"]).select("node", "squeezed")
+
+
 def _links(docs: DataFrame, surveyed: DataFrame, size: int, percent: int, most_per_group: int) -> DataFrame:
     """Verified links ``a, b`` between set hashes that connect all similar sets.
 
@@ -288,8 +297,7 @@ def _links(docs: DataFrame, surveyed: DataFrame, size: int, percent: int, most_p
     met = met.join(met.groupBy("key").agg(F.count("*").alias("sets")), "key")
     sets = written(surveyed.join(met.select("node").distinct(), "node", "left_semi").groupBy("node")
                    .agg(F.min("text_hash").alias("text_hash"), F.any_value("parities").alias("parities")))
-    texts = checkpointed(docs.select(F.xxhash64("text").alias("text_hash"), _squeezed(F.col("text")).alias("squeezed"))
-                         .join(written(sets.select("node", "text_hash")), "text_hash").dropDuplicates(["node"]).select("node", "squeezed"))
+    texts = checkpointed(_texts_of(docs, written(sets.select("node", "text_hash"))))
     met = met.join(sets.select("node", "parities"), "node")
     judged = _verified(_candidates(met.withColumn("component", F.col("node")), percent, most_per_group, True), texts, size, percent)
     links = judged.where("linked").select("a", "b")

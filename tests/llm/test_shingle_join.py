@@ -73,3 +73,19 @@ def test_missing_ids_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_compared_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "c d"), (4, "e")], "doc_id long, text string")
+    sets = docs.where("doc_id in (1, 3)").selectExpr("doc_id as node", "xxhash64(text) as text_hash")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for name, value in zip(before, ("-1", "false")):
+            spark.conf.set(name, value)
+        texts = shingle_join._texts_of(docs, sets)
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the texts and the list of sets
+        assert sorted(r["node"] for r in texts.collect()) == [1, 3]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
