@@ -101,3 +101,9 @@ def test_quarantine_agrees_with_the_malformed_counts(spark, odd):
         tid = names[(r["db_name"], r["table_name"])]
         assert per_col.get((tid, r["col_name"]), 0) == r["n_malformed"]
         assert r["n_null"] + r["n_malformed"] <= r["n_lines"]
+
+
+def test_rows_are_told_apart_by_short_digests(spark):
+    rows = [["a", "b"], ["ab"], ["ab", ""], ["ab", None], ["", "ab"], [None, "ab"], ["1:a"], ["-"], [None], [""], [], ["a" * 10_000]]
+    digests = [r[0] for r in spark.createDataFrame([(r,) for r in rows * 2], "texts array<string>").select(R.row_digest(F.col("texts"))).collect()]
+    assert len(set(digests)) == len(rows) and {len(d) for d in digests} == {32}
