@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablehop.functions.hive_types import ColumnDef
+from tablehop.functions.text import split_by_delimiter
 from tablehop.operators.typing import apply_table_schema
 from tablehop.plans.migrate import delete_path
 from tablehop.plans.reports import quarantine_malformed_lines, with_layout
@@ -41,15 +42,22 @@ def set_malformed_lines_aside(spark: SparkSession, export: WarehouseExport | str
 
 
 def write_typed_tables(export: WarehouseExport, rows: DataFrame, folder: str) -> None:
-    """Type the rows (``table_id, fields, part_values``) of all LZO tables and write each to ``<folder>/<db>.<table>``."""
+    """Type the lines (``table_id, line, part_values``) of all LZO tables and write each to ``<folder>/<db>.<table>``.
+
+    ``repaired`` may hold a line's fields where they are not those that its delimiter gives. Lines are dealt out by
+    table as they are, because their fields would take several times the memory.
+    """
     spark = export.spark
-    rows = rows.select("fields", "part_values", "table_id")
+    repaired = F.col("repaired") if "repaired" in rows.columns else F.lit(None).cast("array<string>")
+    rows = rows.select("line", repaired.alias("repaired"), "part_values", "table_id")
     dealt = f"{checkpoint_root(spark).rstrip('/')}/rows-{uuid.uuid4()}"
 
     def write_table(table: Row) -> None:
         data, keys = (list(zip(table[f"{kind}_names"], table[f"{kind}_types"])) for kind in ("data", "key"))
         columns = [ColumnDef(*c) for c in data] + [ColumnDef(*c, None, True) for c in keys]
-        own = spark.read.schema(rows.schema).parquet(dealt).where(F.col("table_id") == table["table_id"])
+        split = split_by_delimiter(F.col("line"), F.lit(table["delimiter"]), export.delimiters())
+        own = (spark.read.schema(rows.schema).parquet(dealt).where(F.col("table_id") == table["table_id"])
+               .select(F.coalesce("repaired", split).alias("fields"), "part_values"))
         write_snappy_parquet(apply_table_schema(own, columns, mode="lenient", read_nested=True), f"{folder}/{table['db_name']}.{table['table_name']}")
 
     try:

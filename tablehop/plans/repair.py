@@ -86,7 +86,9 @@ def repair_shifted_fields(spark: SparkSession, export: WarehouseExport | str, li
     export = WarehouseExport.of(spark, export)
     rows = with_layout(export, export.file_job_lines() if lines is None else lines).where("not has_nested")
     repairs = checkpointed(repaired_fields(rows, export.column_types()))
-    whole = repairs.select(F.col("line_id").alias("repaired_id"), F.col("fields").alias("repaired"))
-    fitted = rows.join(whole, F.col("line_id") == F.col("repaired_id"), "left").withColumn("fields", F.coalesce("repaired", "fields"))
+    broken = F.coalesce(F.size("fields") > F.col("n_columns"), F.lit(False))
+    rows = rows.select("line_id", "table_id", "line", "part_values", broken.alias("broken"))
+    fitted = rows.where("not broken").unionByName(  # most lines need no join
+        rows.where("broken").join(repairs.select("line_id", F.col("fields").alias("repaired")), "line_id", "left"), allowMissingColumns=True)
     write_typed_tables(export, fitted, folder or f"{checkpoint_root(spark).rstrip('/')}/repaired-{uuid.uuid4()}")
     return repairs.select("line_id", "col_name", "value")

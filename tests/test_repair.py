@@ -1,3 +1,6 @@
+from types import SimpleNamespace
+
+from tablehop.plans.quarantine import write_typed_tables
 from tablehop.plans.repair import repaired_fields
 
 NAMES, TYPES = ["id", "name", "mail", "note", "amount"], ["int", "string", "varchar(20)", "string", "double"]
@@ -31,3 +34,20 @@ def test_cut_values_return_to_their_column(spark):
 
 def test_without_broken_lines_there_is_no_repair(spark):
     assert repaired_fields(_rows(spark, INTACT), TYPES).collect() == []
+
+
+def test_lines_are_typed_by_their_delimiter_or_their_repaired_fields(spark, tmp_path):
+    columns = {"data_names": ["id", "v"], "data_types": ["int", "string"], "key_names": ["k"], "key_types": ["string"]}
+    tables = [dict(columns, table_id=i, db_name="d", table_name=f"t{i}", kind="lzo", delimiter=d) for i, d in ((1, ","), (2, "::"))]
+    layout = spark.createDataFrame(tables, "table_id long, db_name string, table_name string, kind string, delimiter string, data_names array<string>, "
+                                           "data_types array<string>, key_names array<string>, key_types array<string>")
+    export = SimpleNamespace(spark=spark, layout=layout, delimiters=lambda: [",", "::"])
+    lines = spark.createDataFrame([(1, "1,a", None, ["x"]), (1, "2,b,c", ["2", "b,c"], ["x"]), (2, "3::d,e", None, [None])],
+                                  "table_id long, line string, repaired array<string>, part_values array<string>")
+
+    def written(rows, name):
+        write_typed_tables(export, rows, str(tmp_path / name))
+        return [sorted(map(tuple, spark.read.parquet(str(tmp_path / name / t)).collect())) for t in ("d.t1", "d.t2")]
+
+    assert written(lines, "repaired") == [[(1, "a", "x"), (2, "b,c", "x")], [(3, "d,e", None)]]
+    assert written(lines.drop("repaired"), "plain") == [[(1, "a", "x"), (2, "b", "x")], [(3, "d,e", None)]]
