@@ -18,6 +18,7 @@ from tablehop.sinks.parquet import write_snappy_parquet
 from tablehop.sources.export import WarehouseExport
 
 TABLES_AT_ONCE = 8
+DEALT_PARTITIONS = 200
 
 
 def set_malformed_lines_aside(spark: SparkSession, export: WarehouseExport | str, folder: str | None = None) -> DataFrame:
@@ -61,7 +62,8 @@ def write_typed_tables(export: WarehouseExport, rows: DataFrame, folder: str) ->
         write_snappy_parquet(apply_table_schema(own, columns, mode="lenient", read_nested=True), f"{folder}/{table['db_name']}.{table['table_name']}")
 
     try:
-        rows.write.partitionBy("table_id").parquet(dealt)
+        # so few partitions get their rows without sorting them first, and adaptive execution splits large tables: no task holds much
+        rows.hint("rebalance", DEALT_PARTITIONS, "table_id").write.partitionBy("table_id").parquet(dealt)
         with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # most tables are too small to keep a cluster busy
             list(pool.map(write_table, export.layout.where("kind = 'lzo'").collect()))
     finally:
