@@ -52,18 +52,21 @@ class PieceEncoder(dict):
                          for i, p in enumerate(pieces)]
         self.most_words = most_words
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
+    def learn(self, words: list[str]) -> None:
+        """Remember the pieces of new words. One call of the model for all of them takes half the time of a call for each."""
         # The model puts a space before a text. It and the line break are one piece each, and are cut off.
-        ids = self.model.encode("\n" + word)[2:]
-        self[word] = found = np.array(ids, np.int32).tobytes(), b"".join(self.bytes_of[i] for i in ids)
-        return found
+        for word, (_, _, *ids) in zip(words, self.model.encode(["\n" + word for word in words], num_threads=1)):
+            self[word] = np.array(ids, np.int32).tobytes(), b"".join([self.bytes_of[i] for i in ids])
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids as little-endian 32-bit numbers, and the pieces' bytes, of a text that starts with a space."""
         if len(self) > self.most_words:
             self.clear()
-        found = [self[word] for word in self.words.findall(text)]
-        return b"".join(ids for ids, _ in found), b"".join(spelt for _, spelt in found)
+        words = self.words.findall(text)
+        if new := [word for word in set(words) if word not in self]:
+            self.learn(new)
+        found = [self[word] for word in words]
+        return b"".join([ids for ids, _ in found]), b"".join([spelt for _, spelt in found])
 
 
 def _token_table(tokens: list[bytes], lengths: pa.Array, name: str) -> pa.Table:

@@ -78,3 +78,18 @@ def test_words_are_encoded_as_in_the_whole_text(plain_tokenizers, sf001, spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_documents(empty, packing.read_ranks(), alignment.read_pieces()).collect() == []
+
+
+def test_new_words_of_a_text_take_one_call_of_the_model():
+    encoder = alignment.PieceEncoder(alignment.read_pieces())
+    model, calls = encoder.model, []
+
+    class Counted:
+        def encode(self, *args, **kwargs):
+            calls.append(args)
+            return model.encode(*args, **kwargs)
+
+    encoder.model = Counted()
+    text = " one two  three\nfour one \u00e9\U0001f600"
+    ids, spelt = encoder.encode(text)
+    assert spelt == text.encode() and encoder.encode(text) == (ids, spelt) and len(calls) == 1
